@@ -33,6 +33,14 @@ def shared_root(spark: SparkSession, subdir: str = "recurra") -> str:
     return f"{base.rstrip('/')}/{subdir}"
 
 
+def dataset_root(spark: SparkSession, base_dir: str, purpose: str) -> str:
+    """A shared folder for the tables one job derives from the tables under ``base_dir``."""
+    import hashlib
+
+    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_root(spark)}/{purpose}/{key}"
+
+
 def new_version() -> str:
     """A version id that sorts after every earlier one written from this clock."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -98,6 +106,10 @@ class SnapshotStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def committed(self, name: str, version_prefix: str) -> bool:
+        """Whether some committed version of ``name`` starts with ``version_prefix``."""
+        return any(v.rsplit("/", 1)[-1].startswith(f"v={version_prefix}") for v in self.versions(name))
+
     def marker_exists(self, relative: str) -> bool:
         return self._fs.exists(self._Path(f"{self.root}/{relative}"))
 
@@ -106,3 +118,53 @@ class SnapshotStore:
         if not self._fs.exists(d):
             return []
         return sorted(s.getPath().getName() for s in self._fs.listStatus(d) if s.isDirectory())
+
+
+class PartitionVersions:
+    """A table whose partitions are replaced independently, by version.
+
+    Each write puts the rows of the partitions it touches under a new
+    version folder, split by the partition column; the table's content is,
+    for every partition value, the rows of its newest committed version. Rows
+    keep the partition column in the files, so the newest leaf folders can be
+    read directly. Replacing a partition never deletes the older version.
+    """
+
+    _PART = "_part"
+
+    def __init__(self, store: SnapshotStore, name: str, partition_col: str):
+        self.store = store
+        self.name = name
+        self.partition_col = partition_col
+
+    def write(self, df: DataFrame, version: str | None = None) -> str:
+        from pyspark.sql import functions as F
+
+        path = f"{self.store.table_dir(self.name)}/v={version or new_version()}"
+        (df.withColumn(self._PART, F.col(self.partition_col).cast("string"))
+         .write.mode("errorifexists").partitionBy(self._PART).parquet(path))
+        return path
+
+    def leaf_paths(self) -> list[str]:
+        """Newest committed folder of every partition value."""
+        fs, P = self.store._fs, self.store._Path
+        newest: dict[str, str] = {}
+        for version in self.store.versions(self.name):
+            for status in fs.listStatus(P(version)):
+                name = status.getPath().getName()
+                if status.isDirectory() and name.startswith(f"{self._PART}="):
+                    newest[name] = status.getPath().toString()
+        return [newest[k] for k in sorted(newest)]
+
+    def read(self, schema) -> DataFrame:
+        paths = self.leaf_paths()
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
+    def read_partitions(self, values: list[str], schema) -> DataFrame:
+        wanted = {f"{self._PART}={v}" for v in values}
+        paths = [p for p in self.leaf_paths() if p.rsplit("/", 1)[-1] in wanted]
+        if not paths:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.schema(schema).parquet(*paths)
