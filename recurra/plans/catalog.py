@@ -7,6 +7,7 @@ marts refresh job writes them all, and tests iterate over them.
 from __future__ import annotations
 
 from recurra.plans import billing, churn, engagement, faults, kpis, quality, recurring, retention, revenue, risk
+from recurra.streaming import ingest, weekly_usage
 
 REPORTS = {
     "mrr_by_start_month": revenue.mrr_by_start_month_job,
@@ -73,3 +74,9 @@ REPORTS = {
     "table_row_counts": quality.table_row_counts_job,
     "sample_customers": faults.sample_customers_job,
 }
+
+# Jobs that stream the usage table and return their final tables.
+STREAMS = {
+    "streaming_weekly_usage": weekly_usage.streaming_weekly_usage_job,
+    "incremental_usage_ingest": ingest.incremental_usage_ingest_job,
+}
