@@ -11,9 +11,16 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Report name to DuckDB SQL text."""
+def reference_sql(input_order: bool = False) -> dict[str, str]:
+    """Report name to DuckDB SQL text.
+
+    With ``input_order`` the result holds instead the SQL of reports that take
+    a customer's first row in input order; it expects the ``customers`` view
+    to carry each row's position as ``file_row_number``.
+    """
     folder = resources.files("recurra.plans") / "sql"
+    if input_order:
+        folder = folder / "input_order"
     return {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in folder.iterdir()

@@ -36,10 +36,16 @@ def spark_rows(df):
 
 
 def duck_rows(sql: str, base_dir: str, tables=("customers", "subscriptions", "invoices", "usage_events",
-                                                "support_tickets", "plan_prices")):
+                                                "support_tickets", "plan_prices"), row_numbers: bool = False):
+    """Run reference SQL in DuckDB over the tables under ``base_dir``.
+
+    With ``row_numbers`` the ``customers`` view also carries each row's
+    position in its file as ``file_row_number``.
+    """
     import duckdb
 
     con = duckdb.connect()
     for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet')")
+        extra = ", file_row_number = true" if (row_numbers and t == "customers") else ""
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base_dir}/{t}.parquet'{extra})")
     return rows_of(con.execute(sql).fetchall())
