@@ -22,9 +22,6 @@ from recurra.operators.first_rows import (
 from recurra.operators.periods import effective_periods, in_force
 from recurra.sources import Tables
 
-LIST_PRICE_TIERS = ("Starter", "Growth", "Enterprise")
-
-
 def customer_status_as_of(customers: DataFrame, subscriptions: DataFrame,
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each customer's standing on ``as_of``: ``active``, ``churned`` or ``none``.
@@ -289,7 +286,7 @@ def customer_health_profile(customers: DataFrame, subscriptions: DataFrame, usag
                             support_tickets: DataFrame, invoices: DataFrame,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per customer with standing, tenure, usage, support and payment signals."""
-    from recurra.plans.risk import failed_payment_customers, ticket_signals, usage_trend
+    from recurra.plans.risk import failed_payment_customers, recent_usage, ticket_signals, usage_trend
 
     status = customer_status_as_of(customers, subscriptions, as_of)
     attrs = first_in_input_order(customers).select(
@@ -297,7 +294,7 @@ def customer_health_profile(customers: DataFrame, subscriptions: DataFrame, usag
     failed = failed_payment_customers(invoices, subscriptions, as_of).withColumn("_failed", F.lit(True))
     joined = (
         status.join(attrs, "customer_id", "left")
-        .join(usage_trend(usage_events, as_of), "customer_id", "left")
+        .join(usage_trend(recent_usage(usage_events, as_of), as_of), "customer_id", "left")
         .join(ticket_signals(support_tickets, as_of), "customer_id", "left")
         .join(failed, "customer_id", "left")
     )
