@@ -65,14 +65,31 @@ def _rate(churned: str, total: str) -> F.Column:
     return ratio_half_up(F.col(churned), F.col(total))
 
 
-def churn_by_industry(customers: DataFrame, subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Churned share of customers who ever subscribed, per standardised industry."""
+def churn_by_segment(customers: DataFrame, subscriptions: DataFrame, dims: list[str | F.Column],
+                     as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churned share of customers who ever subscribed, per value of ``dims``.
+
+    ``dims`` are column names or expressions over the customer's first
+    customers row. Each customer counts once: ``customers`` is every
+    customer that is active or churned on ``as_of``, ``churned`` those
+    churned.
+    """
     base = _subscribed(customers, subscriptions, as_of)
-    industry = F.coalesce(normalize_category(F.col("industry")), F.lit("Unknown"))
-    agg = base.groupBy(industry.alias("industry")).agg(
+    agg = base.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("status") == "churned").alias("churned"))
-    return agg.select("industry", "customers", "churned", _rate("churned", "customers").alias("churn_pct"))
+    keys = [c for c in agg.columns if c not in ("customers", "churned")]
+    return agg.select(*keys, "customers", "churned", _rate("churned", "customers").alias("churn_pct"))
+
+
+def churn_by_industry(customers: DataFrame, subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Churned share of customers who ever subscribed, per standardised industry.
+
+    Industry text is trimmed and title-cased as cleaning does, so case and
+    padding do not split an industry; missing industry is ``Unknown``.
+    """
+    industry = F.coalesce(normalize_category(F.col("industry")), F.lit("Unknown")).alias("industry")
+    return churn_by_segment(customers, subscriptions, [industry], as_of)
 
 
 def csm_impact(customers: DataFrame, subscriptions: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
