@@ -121,40 +121,55 @@ class SnapshotStore:
 
 
 class PartitionVersions:
-    """A table whose partitions are replaced independently, by version.
+    """A table whose partitions are appended to or replaced independently, by version.
 
     Each write puts the rows of the partitions it touches under a new
-    version folder, split by the partition column; the table's content is,
-    for every partition value, the rows of its newest committed version. Rows
-    keep the partition column in the files, so the newest leaf folders can be
-    read directly. Replacing a partition never deletes the older version.
+    version folder, split by the partition column. A *replace* version holds
+    a partition's whole new content; an *append* version adds rows to it. A
+    partition's content is its newest replace version plus every append
+    version committed after it. Rows keep the partition column in the files,
+    so leaf folders are read directly. Nothing is ever deleted.
     """
 
     _PART = "_part"
+    _APPEND = "-append-"
 
     def __init__(self, store: SnapshotStore, name: str, partition_col: str):
         self.store = store
         self.name = name
         self.partition_col = partition_col
 
-    def write(self, df: DataFrame, version: str | None = None) -> str:
+    def _write(self, df: DataFrame, version: str) -> str:
         from pyspark.sql import functions as F
 
-        path = f"{self.store.table_dir(self.name)}/v={version or new_version()}"
+        path = f"{self.store.table_dir(self.name)}/v={version}"
+        # Rebalancing by the partition value lets adaptive execution give each
+        # value few, evenly sized files: large values are split, small ones merged.
         (df.withColumn(self._PART, F.col(self.partition_col).cast("string"))
+         .hint("rebalance", self._PART)
          .write.mode("errorifexists").partitionBy(self._PART).parquet(path))
         return path
 
+    def write(self, df: DataFrame, version: str | None = None) -> str:
+        """Replace the partitions present in ``df`` with its rows."""
+        return self._write(df, version or new_version())
+
+    def append(self, df: DataFrame, version: str | None = None) -> str:
+        """Add ``df``'s rows to their partitions."""
+        return self._write(df, (version or new_version()) + self._APPEND + "rows")
+
     def leaf_paths(self) -> list[str]:
-        """Newest committed folder of every partition value."""
+        """Folders that make up the current content of every partition value."""
         fs, P = self.store._fs, self.store._Path
-        newest: dict[str, str] = {}
+        content: dict[str, list[str]] = {}
         for version in self.store.versions(self.name):
+            appending = self._APPEND in version.rsplit("/", 1)[-1]
             for status in fs.listStatus(P(version)):
                 name = status.getPath().getName()
                 if status.isDirectory() and name.startswith(f"{self._PART}="):
-                    newest[name] = status.getPath().toString()
-        return [newest[k] for k in sorted(newest)]
+                    leaf = status.getPath().toString()
+                    content[name] = content.get(name, []) + [leaf] if appending else [leaf]
+        return [leaf for k in sorted(content) for leaf in content[k]]
 
     def read(self, schema) -> DataFrame:
         paths = self.leaf_paths()

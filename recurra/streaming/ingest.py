@@ -4,9 +4,11 @@ Each micro-batch is validated against ``customers`` (reports of unknown
 accounts go to an append-only quarantine table), repaired as the batch
 cleaning does (missing feature filled, negative counts clipped), reduced to
 one row per ``event_id`` (earliest ``loaded_at``), and merged into the clean
-table: the event dates the batch touches are re-written as new versions that
-hold the union of the stored and the new rows, again one row per event_id.
-Late reports are accepted however late; they simply re-write an older date.
+table, partitioned by event date: event ids not stored yet are appended,
+redeliveries of stored ids are skipped, and in the rare case that a copy
+loaded *earlier* than the stored row arrives later, only the dates it touches
+are rewritten with the earlier row. So the steady state writes each report
+once. Late reports are accepted however late.
 
 Writes are tagged with the micro-batch id and skipped when a committed
 version for that batch exists, so a batch replayed after a restart is
@@ -69,15 +71,29 @@ class UsageIngest:
             orphans = flagged.where(~F.col(HAS_PARENT)).select(
                 *RAW_SCHEMAS["usage_events"].fieldNames(), F.lit("orphan").alias("reason"))
             self.store.write("quarantine", orphans, version=tag + new_version())
-        if self.store.committed("clean_usage_events", tag):
-            return
         fresh = earliest_per_event(repair_usage(flagged.where(F.col(HAS_PARENT))))
         dates = [r["event_date"].isoformat() for r in fresh.select("event_date").distinct().collect()]
         if not dates:
             return
+        # Only event_id and loaded_at of the stored rows on the batch's dates are read.
         stored = self.clean.read_partitions(dates, CLEAN_SCHEMAS["usage_events"])
-        merged = earliest_per_event(stored.unionByName(fresh))
-        self.clean.write(merged, version=tag + new_version())
+        seen = stored.select("event_id", F.col("loaded_at").alias("_stored_at"))
+        matched = fresh.join(seen, "event_id", "left")
+        replace_tag, append_tag = tag + "1-", tag + "2-"
+        if not self.store.committed("clean_usage_events", replace_tag):
+            # A copy loaded earlier than the stored row replaces it: rare, so
+            # only the dates it touches are rewritten.
+            earlier = matched.where(F.col("loaded_at") < F.col("_stored_at")).select(USAGE_COLUMNS)
+            touched = [r["event_date"].isoformat()
+                       for r in earlier.select("event_date").distinct().collect()]
+            if touched:
+                old = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in touched]))
+                self.clean.write(earliest_per_event(old.unionByName(earlier)),
+                                 version=replace_tag + new_version())
+        if not self.store.committed("clean_usage_events", append_tag):
+            # Event ids not stored yet are appended; stored ones are skipped.
+            unseen = matched.where(F.col("_stored_at").isNull()).select(USAGE_COLUMNS)
+            self.clean.append(unseen, version=append_tag + new_version())
 
     def start(self, available_now: bool = True):
         reader = self.spark.readStream.schema(RAW_SCHEMAS["usage_events"])
