@@ -103,3 +103,19 @@ def test_previous_row_equals_a_per_customer_lag(spark):
     got = with_previous_row(subs, "plan_tier", "mrr_amount")
     assert got.columns == brute.columns
     assert spark_rows(got) == spark_rows(brute)
+
+
+def test_row_number_by_tiers_equals_a_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from recurra.operators.ranking import row_number_by_tiers
+    # Made-up book: one large group, a null group, null and tied tier values.
+    rows = [(f"k{i:03d}", ["a", "a", "a", "b", None][i % 5], i % 3 if i % 7 else None,
+             float(i % 4)) for i in range(120)]
+    df = spark.createDataFrame(rows, "id string, grp string, flags int, mrr double").repartition(5)
+    tiers = [F.col("flags").desc(), F.col("mrr").desc()]
+    brute = df.withColumn("rn", F.row_number().over(
+        Window.partitionBy("grp").orderBy(*tiers, F.col("id"))).cast("int"))
+    got = row_number_by_tiers(df, "grp", tiers, ["flags", "mrr"], [F.col("id")], "rn")
+    assert got.columns == brute.columns
+    assert spark_rows(got) == spark_rows(brute)
