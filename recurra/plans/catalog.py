@@ -21,6 +21,7 @@ REPORTS = {
     "collection_rate_trend": billing.collection_rate_trend_job,
     "payment_leakage": billing.payment_leakage_job,
     "revenue_lost_by_tier": billing.revenue_lost_by_tier_job,
+    "dunning_recovery": billing.dunning_recovery_job,
     "billing_schedule": billing.billing_schedule_job,
     "missing_invoices": billing.missing_invoices_job,
     "implied_discount": billing.implied_discount_job,
@@ -31,6 +32,8 @@ REPORTS = {
     "churn_by_channel": churn.churn_by_channel_job,
     "support_vs_churn": churn.support_vs_churn_job,
     "effective_periods": recurring.effective_periods_job,
+    "plan_change_matrix": recurring.plan_change_matrix_job,
+    "revenue_concentration": recurring.revenue_concentration_job,
     "customer_month_mrr": recurring.customer_month_mrr_job,
     "mrr_trend": recurring.mrr_trend_job,
     "mrr_trend_overlap": recurring.mrr_trend_overlap_job,
@@ -59,6 +62,7 @@ REPORTS = {
     "weekly_action_list": risk.weekly_action_list_job,
     "csm_book_of_business": risk.csm_book_of_business_job,
     "ticket_priority_distribution": engagement.ticket_priority_distribution_job,
+    "csat_trend_by_category": engagement.csat_trend_by_category_job,
     "feature_adoption": engagement.feature_adoption_job,
     "feature_adoption_approx": engagement.feature_adoption_approx_job,
     "resolution_hours_percentiles_approx": engagement.resolution_hours_percentiles_approx_job,
