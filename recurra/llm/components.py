@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
         large = (both.filter("b > a").join(low, "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b").distinct())
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).filter("a <> b"))
         large = stored(large, "edges")
         low = large.groupBy("a").agg(F.min("b").alias("low"))
         small = (large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))

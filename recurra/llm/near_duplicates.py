@@ -16,8 +16,9 @@ union, and a group holds all documents that links connect.
 3. In each bucket all members are compared with one member. Members that links
    join need no further comparison with each other, so a large group of near
    copies costs a few comparisons a document and not one for each pair. This
-   repeats with other members; then what still stands apart within a bucket is
-   compared pair by pair if the signatures leave a link possible.
+   repeats with other members; then what still stands apart from a bucket's
+   largest component is compared with every member, block by block, unless the
+   signatures rule a link out.
 4. Comparisons count intersections of the full sets. Links are grouped by a
    distributed union-find.
 """
@@ -37,7 +38,8 @@ from recurra.llm.words import mix, runs, shingles, split_words
 
 SLOTS, BAND = 125, 5
 _MARGIN = 0.1
-_STAR_ROUNDS = 3
+_STAR_ROUNDS = 2
+_BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEPS = np.cumsum(np.full(SLOTS + 1, _STEP))
 _LOW = np.uint64(0xFFFFFFFF)
@@ -153,16 +155,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         links = found if links is None else links.union(found)
         components = stored(connected_components(links), "components")
         apart = _apart(crowded, components)
-    full = apart.join(sets.select("id", "bands", "sketch"), "id")
-    one, two = full.alias("one"), full.alias("two")
-    agree = F.size(F.filter(F.zip_with("one.sketch", "two.sketch", lambda x, y: x == y), lambda same: same))
-    pairs = one.join(two, (F.col("one.bucket") == F.col("two.bucket")) & (F.col("one.id") > F.col("two.id"))
-                     & (F.col("one.component") != F.col("two.component"))
-                     # A pair that shares several buckets comes out of the first of them only.
-                     & (F.element_at(F.array_intersect("one.bands", "two.bands"), 1) == F.col("one.bucket"))
-                     & (agree >= SLOTS * (percent / 100 - _MARGIN)))
-    rest = stored(_links(pairs.select(F.col("one.id").alias("a"), F.col("two.id").alias("b")),
-                         texts, words, percent), "links")
+    rest = stored(_links_between(apart, sets, texts, words, percent), "links")
     components = stored(connected_components(links.union(rest)), "components")
 
     named = stored(sets.select("id", "set_a", "set_b").join(components, "id", "left")
@@ -181,6 +174,65 @@ def _apart(crowded: DataFrame, components: DataFrame) -> DataFrame:
     return stored(labelled.join(mixed, "bucket"), "apart")
 
 
+def _links_between(apart: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different components that share a bucket.
+
+    Members outside a bucket's largest component meet all its members. Both
+    sides are cut into blocks and every pair of blocks is one group, so no
+    task gathers a bucket, and texts travel once a block and not once a pair.
+    """
+    sizes = apart.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max_by("component", "n").alias("main"), F.sum("n").alias("n"),
+                                       F.max("n").alias("n_main"))
+    blocks = apart.join(main.withColumn("columns", F.ceil(F.col("n") / _BLOCK))
+                        .withColumn("rows", F.ceil((F.col("n") - F.col("n_main")) / _BLOCK)), "bucket")
+    place = F.xxhash64("id")
+    row, column = F.pmod(place, "rows"), F.pmod(place, "columns")
+    every = blocks.select("bucket", "id", "component", F.lit(False).alias("outside"), column.alias("column"),
+                          F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"))
+    outside = blocks.filter("component <> main").select(
+        "bucket", "id", "component", F.lit(True).alias("outside"),
+        F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), row.alias("row"))
+    full = (every.unionByName(outside).join(sets.select("id", "bands", "sketch"), "id")
+            .join(texts.select(F.col("doc_id").alias("id"), "text"), "id"))
+    return full.groupBy("bucket", "row", "column").applyInArrow(_compared(words, percent), "a long, b long")
+
+
+def _compared(words: int, percent: int):
+    least = SLOTS * (percent / 100 - _MARGIN)
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, components, bucket = (block.column(c).to_numpy() for c in ("id", "component", "bucket"))
+        bands, sketch = (block.column(c).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+                         for c in ("bands", "sketch"))
+        outside = block.column("outside").to_numpy()
+        members = np.flatnonzero(~outside)
+        sets: list[np.ndarray] = []
+        for batch in block.select(["text"]).to_batches():
+            for run in runs(batch, "text"):
+                owner, element = shingles(split_words(run.column("text")), words)
+                sets += np.split(element, np.searchsorted(owner, np.arange(1, run.num_rows)))
+        found = []
+        for i in np.flatnonzero(outside):
+            agree = (sketch[members] == sketch[i]).sum(axis=1) >= least
+            near = members[agree & (components[members] != components[i])]
+            # A pair that shares several buckets is compared in the first of them only.
+            same = bands[near] == bands[i]
+            near = near[bands[i][same.argmax(axis=1)] == bucket[i]]
+            linked = set()
+            for j in near:
+                if components[j] not in linked:
+                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                        linked.add(components[j])
+                        found.append((ids[i], ids[j]))
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return compare
+
+
 def near_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near duplicates among all documents: 85 % of the distinct runs of three words in common."""
     return near_duplicate_groups(read_documents(spark, base_dir), words=3, percent=85)
