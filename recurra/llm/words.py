@@ -112,12 +112,14 @@ class Words:
         return np.bincount(self.text, minlength=self.n_texts)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find and hash the words of each text."""
+def split_words(texts: pa.Array, between: bytes = b"") -> Words:
+    """Find and hash the words of each text; the ASCII characters in ``between`` part words too."""
     flat, at = text_bytes(texts)
     n = len(flat)
+    apart = _IS_SPACE.copy()
+    apart[list(between)] = True
     is_word = np.zeros(n + 2, dtype=bool)
-    is_word[1:-1] = ~_IS_SPACE[flat]
+    is_word[1:-1] = ~apart[flat]
     edge = np.zeros(n + 1, dtype=bool)
     edge[at] = True
     begin = np.flatnonzero(is_word[1:] & (~is_word[:-1] | edge))
