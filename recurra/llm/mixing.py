@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from recurra.llm.storage import read_documents, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
-_CELL_ROWS = 20_000
+_CELL_ROWS = 2_000
 
 
 def word_count(text: str = "text") -> F.Column:
