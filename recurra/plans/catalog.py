@@ -22,6 +22,7 @@ REPORTS = {
     "payment_leakage": billing.payment_leakage_job,
     "revenue_lost_by_tier": billing.revenue_lost_by_tier_job,
     "dunning_recovery": billing.dunning_recovery_job,
+    "payment_reconciliation": billing.payment_reconciliation_job,
     "billing_schedule": billing.billing_schedule_job,
     "missing_invoices": billing.missing_invoices_job,
     "implied_discount": billing.implied_discount_job,

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StringType
 
 from recurra.sources.tables import INPUT_FILE, INPUT_ROW, RAW_SCHEMAS
 
@@ -26,26 +26,24 @@ NULL_TOKENS = [
 _INPUT_BLOCK = "_input_block"
 
 
-def text_schema(name: str) -> StructType:
-    """The table's columns, all as text."""
-    return StructType([StructField(f.name, StringType(), True) for f in RAW_SCHEMAS[name].fields])
-
-
 def read_raw(spark: SparkSession, path: str, name: str, null_tokens: Iterable[str] = NULL_TOKENS,
              with_input_order: bool = True) -> DataFrame:
     """Read a headed CSV export of table ``name`` with every column as text.
 
-    Quoted fields may hold commas. Values equal to one of ``null_tokens``
+    Columns are found by their names in the header, in any order; a missing
+    one is an error, others are left out. Quoted fields may hold commas. Values equal to one of ``null_tokens``
     become null. With ``with_input_order`` the rows carry their position in
     the input: file path, then a number that increases along the file
     (block start and row number within the block's task).
     """
-    df = (spark.read.schema(text_schema(name))
-          .option("header", True).option("escape", '"').option("multiLine", False)
-          .csv(path))
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+    columns = RAW_SCHEMAS[name].fieldNames()
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     tokens = list(null_tokens)
     df = df.select([F.when(F.col(c).isin(tokens), F.lit(None).cast("string")).otherwise(F.col(c)).alias(c)
-                    for c in df.columns] + [F.col("_metadata.file_path").alias(INPUT_FILE),
+                    for c in columns] + [F.col("_metadata.file_path").alias(INPUT_FILE),
                                             F.col("_metadata.file_block_start").alias(_INPUT_BLOCK)])
     if with_input_order:
         # monotonically_increasing_id is (task << 33) + row within the task, and
@@ -92,17 +90,18 @@ def to_typed(raw: DataFrame, name: str, keep_text: Iterable[str] = ("amount_due"
     return raw.select(*cols, *extra)
 
 
-def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet") -> dict[str, str]:
+def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet",
+                 mode: str = "errorifexists") -> dict[str, str]:
     """Write each table to ``<out_dir>/<name>.<fmt>``; CSV gets a header row.
 
-    The folders must not exist yet: tables are written once, never over
-    earlier output.
+    By default the folders must not exist yet; mode ``overwrite`` lets Spark
+    replace the tables of an earlier run.
     """
     paths = {}
     for name, df in tables.items():
         data = df.drop(*[c for c in df.columns if c in (INPUT_FILE, INPUT_ROW)])
         path = f"{out_dir.rstrip('/')}/{name}.{fmt}"
-        writer = data.write.mode("errorifexists")
+        writer = data.write.mode(mode)
         if fmt == "csv":
             (writer.option("header", True).option("escape", '"')
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

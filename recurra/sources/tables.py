@@ -60,6 +60,12 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("payment_status", StringType()),
         ("discount_pct", PERCENT),
     ),
+    "payments": _schema(
+        ("payment_id", StringType()),
+        ("invoice_id", StringType()),
+        ("payment_date", DateType()),
+        ("amount", MONEY),
+    ),
     "usage_events": _schema(
         ("event_id", StringType()),
         ("customer_id", StringType()),

@@ -12,9 +12,8 @@ once. Late reports are accepted however late.
 
 Writes are tagged with the micro-batch id and skipped when a committed
 version for that batch exists, so a batch replayed after a restart is
-applied once. A redelivered event_id already stored keeps its earliest row.
-The merge assumes a redelivered report describes the same ``event_date``,
-which is how reports are keyed at the source.
+applied once. A redelivered event_id already stored keeps its earliest row,
+also when the copies name different dates.
 """
 
 from __future__ import annotations
@@ -71,25 +70,33 @@ class UsageIngest:
             orphans = flagged.where(~F.col(HAS_PARENT)).select(
                 *RAW_SCHEMAS["usage_events"].fieldNames(), F.lit("orphan").alias("reason"))
             self.store.write("quarantine", orphans, version=tag + new_version())
-        fresh = earliest_per_event(repair_usage(flagged.where(F.col(HAS_PARENT))))
-        dates = [r["event_date"].isoformat() for r in fresh.select("event_date").distinct().collect()]
-        if not dates:
-            return
-        # Only event_id and loaded_at of the stored rows on the batch's dates are read.
-        stored = self.clean.read_partitions(dates, CLEAN_SCHEMAS["usage_events"])
-        seen = stored.select("event_id", F.col("loaded_at").alias("_stored_at"))
+        fresh = earliest_per_event(repair_usage(flagged.where(F.col(HAS_PARENT)))).persist()
+        try:
+            self._merge(fresh, tag)
+        finally:
+            fresh.unpersist()
+
+    def _merge(self, fresh: DataFrame, tag: str) -> None:
+        # A redelivery may carry another date, so stored rows of all dates are
+        # looked up; only three of their columns are read.
+        seen = self.clean.read(CLEAN_SCHEMAS["usage_events"]).where(F.col("event_id").isNotNull()).select(
+            "event_id", F.col("loaded_at").alias("_stored_at"), F.col("event_date").alias("_stored_date"))
         matched = fresh.join(seen, "event_id", "left")
         replace_tag, append_tag = tag + "1-", tag + "2-"
         if not self.store.committed("clean_usage_events", replace_tag):
             # A copy loaded earlier than the stored row replaces it: rare, so
-            # only the dates it touches are rewritten.
-            earlier = matched.where(F.col("loaded_at") < F.col("_stored_at")).select(USAGE_COLUMNS)
-            touched = [r["event_date"].isoformat()
-                       for r in earlier.select("event_date").distinct().collect()]
+            # only the dates of both are rewritten.
+            earlier = matched.where(F.col("loaded_at") < F.col("_stored_at"))
+            touched = [r[0].isoformat() for r in earlier.select(
+                F.explode(F.array("event_date", "_stored_date"))).distinct().collect()]
             if touched:
-                old = stored.where(F.col("event_date").isin([F.lit(d).cast("date") for d in touched]))
-                self.clean.write(earliest_per_event(old.unionByName(earlier)),
-                                 version=replace_tag + new_version())
+                old = self.clean.read_partitions(touched, CLEAN_SCHEMAS["usage_events"])
+                # A row without an event_id stands for a date, so that one left without reports is replaced too.
+                dates = earlier.select(F.col("_stored_date").alias("event_date")).distinct()
+                content = (old.join(earlier.select("event_id"), "event_id", "left_anti")
+                           .where(F.col("event_id").isNotNull()).unionByName(earlier.select(USAGE_COLUMNS))
+                           .unionByName(dates, allowMissingColumns=True))
+                self.clean.write(content.select(USAGE_COLUMNS), version=replace_tag + new_version())
         if not self.store.committed("clean_usage_events", append_tag):
             # Event ids not stored yet are appended; stored ones are skipped.
             unseen = matched.where(F.col("_stored_at").isNull()).select(USAGE_COLUMNS)
@@ -112,7 +119,8 @@ class UsageIngest:
 
     def table(self) -> DataFrame:
         """The clean usage table as stored so far."""
-        return self.clean.read(CLEAN_SCHEMAS["usage_events"]).select(USAGE_COLUMNS)
+        stored = self.clean.read(CLEAN_SCHEMAS["usage_events"]).select(USAGE_COLUMNS)
+        return stored.where(F.col("event_id").isNotNull())
 
     def quarantined(self) -> DataFrame:
         if not self.store.versions("quarantine"):

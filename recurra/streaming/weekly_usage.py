@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
+from recurra.functions.dates import stored_date
 from recurra.plans.engagement import week_start
 from recurra.sources import RAW_SCHEMAS
 from recurra.sources.store import PartitionVersions, SnapshotStore, new_version, shared_root
@@ -61,7 +62,7 @@ def accepted_reports(reports: DataFrame, lateness_days: int = 14) -> DataFrame:
     """Reports within the lateness limit, with their Monday ``week_start``."""
     with_week = reports.withColumn("week_start", week_start(F.col("event_date")))
     deadline = F.date_add(F.col("week_start"), 6 + lateness_days)
-    return with_week.where(F.to_date("loaded_at") <= deadline).select(*STAGED_SCHEMA.fieldNames())
+    return with_week.where(stored_date("loaded_at") <= deadline).select(*STAGED_SCHEMA.fieldNames())
 
 
 def weekly_from_reports(accepted: DataFrame) -> DataFrame:

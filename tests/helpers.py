@@ -36,7 +36,7 @@ def spark_rows(df):
 
 
 def duck_rows(sql: str, base_dir: str, tables=("customers", "subscriptions", "invoices", "usage_events",
-                                                "support_tickets", "plan_prices"), row_numbers: bool = False):
+                                                "support_tickets", "plan_prices", "payments"), row_numbers: bool = False):
     """Run reference SQL in DuckDB over the tables under ``base_dir``.
 
     With ``row_numbers`` the ``customers`` view also carries each row's

@@ -49,3 +49,15 @@ def test_register_tables_for_sql(spark, sf0001):
     n = spark.sql("SELECT COUNT(*) AS n FROM subscriptions WHERE status = 'Active'").collect()[0].n
     assert n == t.raw("subscriptions").where(F.col("status") == "Active").count()
     assert set(RAW_SCHEMAS) >= {"subscriptions"}
+
+
+def test_columns_are_found_by_name_and_output_can_be_replaced(spark, sf0001, tmp_path):
+    original = Tables(spark, sf0001).raw("customers")
+    for _ in range(2):
+        paths = write_tables({"customers": original.select(*reversed(original.columns))}, str(tmp_path), "csv",
+                             mode="overwrite")
+    back = to_typed(read_raw(spark, paths["customers"], "customers", with_input_order=False), "customers")
+    assert spark_rows(back) == spark_rows(original)
+    write_tables({"customers": original.drop("country")}, str(tmp_path), "csv", mode="overwrite")
+    with pytest.raises(ValueError, match="country"):
+        read_raw(spark, paths["customers"], "customers")

@@ -94,3 +94,30 @@ def test_usage_ingest_matches_batch_cleaning_with_restart(spark, sf0001, tmp_pat
     assert orphans == t.raw("usage_events").join(known, "customer_id", "left_anti").select(
         "event_id").distinct().count()
     assert got.where((F.col("login_count") < 0) | F.col("feature_used").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_report_redelivered_with_another_date_is_stored_once(spark, sf0001, tmp_path, order):
+    import datetime as dt
+
+    customers = Tables(spark, sf0001).raw("customers")
+    account = customers.first()["customer_id"]
+    # Made-up report that arrives twice and names another day the second time.
+    copies = [("E1", account, dt.date(2025, 1, 6 + k), None, 1, 1, dt.datetime(2025, 1, 8 + k)) for k in (0, 1)]
+    schema = Tables(spark, sf0001).raw("usage_events").schema
+    job = UsageIngest(spark, str(tmp_path / "none"), customers, str(tmp_path / "state"))
+    for batch, k in enumerate(order):
+        for _ in range(2):  # each batch is replayed
+            job._process(spark.createDataFrame([copies[k]], schema), batch)
+    assert [r["event_date"] for r in job.table().collect()] == [dt.date(2025, 1, 6)]
+
+
+def test_lateness_does_not_depend_on_the_time_zone(spark, sf0001):
+    from recurra.plans.engagement import usage_arrival_lateness_job
+
+    want = spark_rows(usage_arrival_lateness_job(spark, sf0001))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert spark_rows(usage_arrival_lateness_job(spark, sf0001)) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
