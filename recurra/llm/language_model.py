@@ -31,11 +31,17 @@ _PAIR = np.uint64(0x2545F4914F6CDD1D)
 _ONE = np.uint64(1)
 _END = np.uint64(2)
 # Log ratios of the two estimates, in steps from the lowest; code 0 stands for a pair never seen.
-_LOWEST, _STEP, _CODES = -12.0, 1 / 1024, 1 << 16
+_LOWEST, _STEP, _CODES = -12.0, 1 / 256, 1 << 14
 _COARSE = 256
+_KEY_BYTES = 6
 
 
-def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _dropped(ranges: int) -> np.uint64:
+    """Low bits of a hash to leave out, so that its place in one of ``ranges`` takes ``_KEY_BYTES`` bytes."""
+    return np.uint64(max(0, 64 - 8 * _KEY_BYTES - (ranges.bit_length() - 1)))
+
+
+def _tokens(table: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, word hash (even) and pair hash (odd) of every token, each text's end included."""
     rows, values, base = [], [], 0
     for batch in table.select(["text"]).to_batches():
@@ -51,41 +57,59 @@ def _tokens(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             base += run.num_rows
     value = np.concatenate(values)
     before = np.concatenate([[_END], value[:-1]])
-    return np.concatenate(rows), value, mix(before * _PAIR + value) | _ONE
+    drop = _dropped(ranges)
+    return np.concatenate(rows), (value >> drop) & ~_ONE, (mix(before * _PAIR + value) >> drop) | _ONE
+
+
+def _packed(keys: np.ndarray, ranges: int) -> tuple[np.ndarray, list[bytes]]:
+    """Where sorted ``keys`` are cut into equal ranges of hashes, and each part's places in its range.
+
+    Parts are stored byte by byte, highest first last: sorted, those compress well.
+    """
+    width = (1 << (64 - int(_dropped(ranges)))) // ranges
+    starts = np.array([k * width for k in range(ranges)], dtype=np.uint64)
+    cuts = np.searchsorted(keys, starts[1:])
+    parts = [(part - start).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].T.tobytes()
+             for part, start in zip(np.split(keys, cuts), starts)]
+    return cuts, parts
 
 
-def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each of ``ranges`` equal ranges of hashes ends in sorted ``keys``."""
-    width = (1 << 64) // ranges
-    return np.searchsorted(keys, np.array([k * width for k in range(1, ranges)], dtype=np.uint64))
+def _unpacked(part: pa.BinaryScalar) -> np.ndarray:
+    """Places in their range, as :func:`_packed` stored them; the last bit still tells words from pairs."""
+    planes = np.frombuffer(part.as_buffer(), np.uint8).reshape(_KEY_BYTES, -1)
+    keys = np.zeros((planes.shape[1], 8), dtype=np.uint8)
+    keys[:, :_KEY_BYTES] = planes.T
+    return keys.view("<u8").reshape(-1)
 
 
 def _ask(ranges: int):
     def ask(block: pa.Table) -> pa.Table:
-        row, word, pair = _tokens(block)
+        row, word, pair = _tokens(block, ranges)
         trains = block.column("trains").to_numpy()[row].astype(np.int64)
         keys, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
         counts = np.bincount(at, weights=np.concatenate([trains, trains]), minlength=len(keys)).astype("<u4")
-        cuts = _cuts(keys, ranges)
+        cuts, parts = _packed(keys, ranges)
         return pa.table({
             "block": pa.array([block.column("block")[0].as_py()] * ranges, pa.int64()),
             "range": pa.array(range(ranges), pa.int64()),
-            "keys": pa.array([k.tobytes() for k in np.split(keys, cuts)], pa.binary()),
+            "keys": pa.array(parts, pa.binary()),
             "counts": pa.array([c.tobytes() for c in np.split(counts, cuts)], pa.binary())})
     return ask
 
 
 def _answer(asked: pa.Table) -> pa.Table:
-    keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in asked.column("keys")]
+    keys = [_unpacked(k) for k in asked.column("keys")]
     counts = [np.frombuffer(c.as_buffer(), "<u4") for c in asked.column("counts")]
     found, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, weights=np.concatenate(counts), minlength=len(found)).astype("<u8")
+    total = np.bincount(at, weights=np.concatenate(counts), minlength=len(found)).astype(np.int64)
     words = (found & _ONE == 0) & (total > 0)
     answers = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
     n = len(keys)
     return pa.table({
         "block": asked.column("block"), "range": asked.column("range"),
-        "counts": pa.array([a.tobytes() for a in answers], pa.binary()),
+        "counts": pa.array([a.astype("<u4" if a.max(initial=0) < 1 << 32 else "<u8").tobytes() for a in answers],
+                           pa.binary()),
+        "wide": pa.array([a.max(initial=0) >= 1 << 32 for a in answers]),
         "n_tokens": pa.array(np.full(n, int(total[words].sum()))), "n_words": pa.array(np.full(n, int(words.sum())))})
 
 
@@ -109,9 +133,10 @@ def _ratio(pair: np.ndarray, before: np.ndarray, word: np.ndarray, size: int) ->
 
 
 def _estimate(block: pa.Table, answers: pa.Table) -> pa.Table:
-    row, word, pair = _tokens(block)
+    row, word, pair = _tokens(block, answers.num_rows)  # one answer from each range
     answers = answers.sort_by("range")
-    counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u8") for c in answers.column("counts")]).astype(np.int64)
+    counts = np.concatenate([np.frombuffer(c.as_buffer(), "<u8" if wide.as_py() else "<u4").astype(np.int64)
+                             for c, wide in zip(answers.column("counts"), answers.column("wide"))])
     n_tokens, n_words = (int(answers.column(c).to_numpy().sum()) for c in ("n_tokens", "n_words"))
     size = n_tokens + n_words + 1
     keys, at = np.unique(np.concatenate([word, pair]), return_inverse=True)
@@ -183,8 +208,8 @@ def score_texts(docs: DataFrame, trains: F.Column) -> DataFrame:
     ranges = 1 << (int(blocks) - 1).bit_length()
     placed = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
     answers = (placed.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, keys binary, counts binary")
-               .groupBy("range").applyInArrow(_answer, "block long, range long, counts binary, n_tokens long, "
-                                                       "n_words long"))
+               .groupBy("range").applyInArrow(_answer, "block long, range long, counts binary, wide boolean, "
+                                                       "n_tokens long, n_words long"))
     estimates = stored(placed.groupBy("block").cogroup(answers.groupBy("block"))
                        .applyInArrow(_estimate, _ESTIMATES), "estimates")
     cells = {r[0]: r[1] for r in estimates.select(F.explode("held_out_counts").alias("c"))
