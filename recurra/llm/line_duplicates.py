@@ -55,7 +55,7 @@ def _letters() -> Column:
     """
     total = F.lit(0).cast("long")
     for k, letter in enumerate(_LETTERS):
-        count = (F.length("line") - F.length(F.replace("line", F.lit(letter)))).bitwiseAND(3)
+        count = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter)))).bitwiseAND(3)
         total = total + F.shiftleft(count.bitwiseXOR(F.shiftright(count, 1)).cast("long"), 2 * k)
     return total
 
@@ -77,7 +77,7 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     pairs = stored(index.join(probe, "key").filter(
         (F.col("id") != F.col("other")) & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits))
         .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
-    met = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    met = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "met-lines")
     texts = stored(lines.join(met, "id").select("id", "line"), "lines")
     alike = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
              .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     place = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-             .withColumn("line", F.regexp_replace("line", r"^\s+|\s+$", "")).filter("line <> ''"))
+             .withColumn("line", F.btrim("line", F.lit(" \t\v\f\r"))).filter("line <> ''"))
     hashed = place.withColumn("id", F.xxhash64("line"))
     distinct = stored(hashed.groupBy("id").agg(F.min("line").alias("line"), F.count("*").alias("n"),
                                                F.min(F.struct("doc_id", "number")).alias("first")), "distinct-lines")
