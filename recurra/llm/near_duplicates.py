@@ -144,19 +144,16 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     texts = stored(docs.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
                    .groupBy("doc_id").agg(F.min("text").alias("text")), "compared")
 
-    links = components = None
+    components = None
     apart = crowded.withColumn("component", F.col("id"))
     for turn in range(_STAR_ROUNDS):
         centre = apart.groupBy("bucket").agg(
             F.min_by(F.struct("id", "component"), F.xxhash64("id", F.lit(turn))).alias("centre"))
         pairs = (apart.join(centre, "bucket").filter("component <> centre.component")
                  .select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct())
-        found = stored(_links(pairs, texts, words, percent), "links")
-        links = found if links is None else links.union(found)
-        components = stored(connected_components(links), "components")
+        components = _joined(components, _links(pairs, texts, words, percent))
         apart = _apart(crowded, components)
-    rest = stored(_links_between(apart, sets, texts, words, percent), "links")
-    components = stored(connected_components(links.union(rest)), "components")
+    components = _joined(components, _links_between(apart, sets, texts, words, percent))
 
     named = stored(sets.select("id", "set_a", "set_b").join(components, "id", "left")
                    .select("set_a", "set_b", F.coalesce("component", "id").alias("component_id")), "named")
@@ -165,6 +162,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
         "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
 
 
+def _joined(components: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Components after new links; the earlier ones stand for all links before."""
+    links = stored(links, "links")
+    return stored(connected_components(links if components is None else links.union(components)), "components")
+
+
 def _apart(crowded: DataFrame, components: DataFrame) -> DataFrame:
     """Members of the buckets that still hold more than one component, with their components."""
     labelled = crowded.join(components, "id", "left").select(
