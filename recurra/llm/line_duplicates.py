@@ -6,7 +6,7 @@ replacements of characters turn one into the other. Cut the shorter line into
 it lies in the other line within a few places of where it was. So segments are
 indexed by the line's length, their number and their text, and every line looks
 up its substrings of the right lengths at the right places. Whatever two lines
-meet are compared in full by a banded edit distance.
+meet are compared in full by a banded, bit-parallel edit distance.
 
 Everything is built from DataFrame functions, and runs within Spark's JVM.
 """
@@ -60,28 +60,69 @@ def _letters() -> Column:
     return total
 
 
+def within_edits(one: Column, two: Column, edits: int) -> Column:
+    """Whether at most ``edits`` insertions, deletions and replacements turn one text into the other.
+
+    Only cells of the distance table at most ``edits`` off its diagonal can be
+    on the way. For each number of errors ``e``, one integer has a bit for each
+    of these diagonals: whether the cell there is reached with ``e`` errors. A
+    character of ``two`` moves all diagonals on by a few shifts and ors.
+    """
+    offsets = range(-edits, edits + 1)
+    band = (1 << len(offsets)) - 1
+
+    def step(texts: Column, reached: Column, place: Column) -> Column:
+        letter = F.get(texts["two"], place)
+        same = F.lit(0)
+        for bit, offset in enumerate(offsets):
+            same = same.bitwiseOR(F.when(F.get(texts["one"], place + offset) == letter, 1 << bit).otherwise(0))
+        now = [reached["e0"].bitwiseAND(same)]
+        for e in range(1, edits + 1):
+            fewer = reached[f"e{e - 1}"]
+            now.append(reached[f"e{e}"].bitwiseAND(same).bitwiseOR(fewer).bitwiseOR(F.shiftright(fewer, 1))
+                       .bitwiseOR(F.shiftleft(now[-1], 1)).bitwiseAND(band))
+        return F.struct(*(n.alias(f"e{e}") for e, n in enumerate(now)))
+
+    def compare(texts: Column) -> Column:
+        more = F.size(texts["one"]) - F.size(texts["two"])
+        start = F.struct(*(F.lit(((2 << e) - 1) << edits & band).alias(f"e{e}") for e in range(edits + 1)))
+        places = F.filter(F.sequence(F.lit(0), F.size(texts["two"])), lambda k: k < F.size(texts["two"]))
+        end = F.aggregate(places, start, lambda reached, place: step(texts, reached, place))
+        last = F.call_function("shiftright", end[f"e{edits}"], more + edits)
+        return (F.abs(more) <= edits) & (last.bitwiseAND(1) == 1)
+
+    def characters(text: Column) -> Column:
+        return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(text, ""))
+
+    # The array of one element keeps the characters from being split anew at each step.
+    return F.exists(F.array(F.struct(characters(one).alias("one"), characters(two).alias("two"))), compare)
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Groups of alike lines, as ``id`` and the group's smallest id as ``component``.
 
     ``lines`` has distinct ``line`` texts with a unique ``id``. Lines shorter
     than 16 characters, or than 8 for each edit, are alike only if equal.
     """
-    lines = stored(lines.select("id", "line", F.char_length("line").alias("length"), _letters().alias("letters"))
+    lines = stored(lines.select("id", "line", F.char_length("line").alias("length"))
                    .filter(F.col("length") >= max(SHORTEST, 8 * edits)), "lines")
-    index = lines.select("id", "letters", F.explode(F.array(*(
+    index = lines.select("id", F.explode(F.array(*(
         _key(F.col("length"), k, F.substring("line", start, size))
         for k, (start, size) in enumerate(_segments(F.col("length"), edits))))).alias("key"))
-    probe = lines.select(F.col("id").alias("other"), F.col("letters").alias("other_letters"),
-                         F.explode(_probes(edits)).alias("key"))
-    # Most pairs with a segment in common are ruled out by their letters.
-    pairs = stored(index.join(probe, "key").filter(
-        (F.col("id") != F.col("other")) & (F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters"))) <= 2 * edits))
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
+    probe = lines.select(F.col("id").alias("other"), F.explode(_probes(edits)).alias("key"))
+    pairs = stored(index.join(probe, "key").filter(F.col("id") != F.col("other"))
+                   .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
     met = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "met-lines")
-    texts = stored(lines.join(met, "id").select("id", "line"), "lines")
-    alike = (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("line_a")), "a")
-             .join(texts.select(F.col("id").alias("b"), F.col("line").alias("line_b")), "b")
-             .filter(F.levenshtein("line_a", "line_b", edits) >= 0))
+    texts = stored(lines.join(met, "id").select("id", "line", _letters().alias("letters")), "lines")
+
+    def of(side: str, column: str) -> DataFrame:
+        return texts.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
+
+    # Most pairs with a segment in common are ruled out by their letters.
+    likely = pairs.join(of("a", "letters"), "a").join(of("b", "letters"), "b").filter(
+        F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits).select("a", "b")
+    alike = (likely.join(of("a", "line"), "a").join(of("b", "line"), "b")
+             .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)))
     return connected_components(alike.select("a", "b"))
 
 

@@ -17,7 +17,7 @@ from recurra.llm.components import connected_components
 from recurra.llm.exact_duplicates import exact_duplicate_groups
 from recurra.llm.fingerprints import PrefixHashes, fingerprint_documents, likeness
 from recurra.llm.language_model import score_texts
-from recurra.llm.line_duplicates import repeated_lines
+from recurra.llm.line_duplicates import repeated_lines, within_edits
 from recurra.llm.mixing import mix_blocks, mix_documents, word_count
 from recurra.llm.near_duplicates import near_duplicate_groups, superminhash
 from recurra.llm.quality import importance_weights, largest, resample
@@ -265,6 +265,24 @@ def test_repeated_lines_allow_two_edits(spark, odd, empty):
     assert repeated_lines(empty).count() == 0
 
 
+@pytest.mark.parametrize("edits", [1, 2, 3])
+def test_within_edits_equals_levenshtein(spark, edits):
+    pick = random.Random(edits)
+    pairs = [("", ""), ("", "ab"), ("abc", ""), ("日本🎉", "日🎉"), ("a" * 30, "a" * 32), (None, "a")]
+    for _ in range(600):
+        one = pick.choices("abé🎉", k=pick.randrange(1, 25))
+        two = list(one)
+        for _ in range(pick.randrange(0, 5)):
+            at = pick.randrange(len(two) + 1)
+            two[at:at + pick.randrange(2)] = pick.choices("abé🎉", k=pick.randrange(2))
+        pairs.append(("".join(one), "".join(two)))
+    got = spark.createDataFrame(pairs, "one string, two string").select(
+        "one", "two", within_edits(F.col("one"), F.col("two"), edits).alias("got"),
+        (F.levenshtein("one", "two") <= edits).alias("expected")).collect()
+    assert {r["expected"] for r in got} >= {True, False}
+    assert [r for r in got if bool(r["got"]) != bool(r["expected"])] == []
+
+
 def test_held_out_rule_is_the_one_of_crc32(spark):
     got = spark.range(50).select(F.crc32(F.col("id").cast("string").cast("binary")) % 7).collect()
     assert [r[0] for r in got] == [zlib.crc32(str(k).encode()) % 7 for k in range(50)]
