@@ -21,6 +21,7 @@ from recurra.llm.storage import read_documents, stored
 
 SHORTEST = 16
 _LETTERS = "etaoinsrhldcumfpgw"
+_PIECES = 16
 
 
 def _segments(length: Column, edits: int) -> list[tuple[Column, Column]]:
@@ -60,6 +61,20 @@ def _letters() -> Column:
     return total
 
 
+def _pieces_stay(one: Column, two: Column, edits: int) -> Column:
+    """Whether all but ``edits`` of 16 pieces of ``one`` lie in ``two``, about where they were.
+
+    An edit damages one piece at most and moves others by one place, so this holds for all texts within ``edits``.
+    """
+    length, kept = F.char_length(one), F.lit(0)
+    for k in range(_PIECES):
+        start, end = (F.floor(length * n / _PIECES).cast("int") for n in (k, k + 1))
+        first = F.greatest(start - edits, F.lit(0))
+        near = F.substring(two, first + 1, end + edits - first)
+        kept = kept + F.contains(near, F.substring(one, start + 1, end - start)).cast("int")
+    return kept >= _PIECES - edits
+
+
 def within_edits(one: Column, two: Column, edits: int) -> Column:
     """Whether at most ``edits`` insertions, deletions and replacements turn one text into the other.
 
@@ -109,19 +124,24 @@ def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     index = lines.select("id", F.explode(F.array(*(
         _key(F.col("length"), k, F.substring("line", start, size))
         for k, (start, size) in enumerate(_segments(F.col("length"), edits))))).alias("key"))
-    probe = lines.select(F.col("id").alias("other"), F.explode(_probes(edits)).alias("key"))
-    pairs = stored(index.join(probe, "key").filter(F.col("id") != F.col("other"))
-                   .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct(), "line-pairs")
-    met = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "met-lines")
-    texts = stored(lines.join(met, "id").select("id", "line", _letters().alias("letters")), "lines")
+    probe = lines.select(F.col("id").alias("other"), F.explode(_probes(edits)).alias("probe"))
+    # Few lines share a segment with another; only those go on, one row for each segment and not for each pair.
+    probe = stored(probe.join(index, (F.col("probe") == F.col("key")) & (F.col("id") != F.col("other")), "left_semi"),
+                   "line-probes")
+    index = stored(index.join(probe.select(F.col("probe").alias("key")).distinct(), "key", "left_semi"), "line-segments")
+    met = index.select("id").union(probe.select("other")).distinct()
+    texts = stored(lines.join(met, "id").select("id", "line", _letters().alias("letters")), "met-lines")
 
     def of(side: str, column: str) -> DataFrame:
         return texts.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
 
-    # Most pairs with a segment in common are ruled out by their letters.
-    likely = pairs.join(of("a", "letters"), "a").join(of("b", "letters"), "b").filter(
-        F.bit_count(F.col("letters_a").bitwiseXOR(F.col("letters_b"))) <= 2 * edits).select("a", "b")
-    alike = (likely.join(of("a", "line"), "a").join(of("b", "line"), "b")
+    # Letters rule out most lines that share a segment before they become a pair.
+    likely = (F.col("probe") == F.col("key")) & (F.col("id") != F.col("other")) & (
+        F.bit_count(F.col("letters_id").bitwiseXOR(F.col("letters_other"))) <= 2 * edits)
+    pairs = (index.join(of("id", "letters"), "id").join(probe.join(of("other", "letters"), "other"), likely)
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    alike = (pairs.join(of("a", "line"), "a").join(of("b", "line"), "b")
+             .filter(_pieces_stay(F.col("line_a"), F.col("line_b"), edits))
              .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)))
     return connected_components(alike.select("a", "b"))
 

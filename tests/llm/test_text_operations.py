@@ -17,7 +17,7 @@ from recurra.llm.components import connected_components
 from recurra.llm.exact_duplicates import exact_duplicate_groups
 from recurra.llm.fingerprints import PrefixHashes, fingerprint_documents, likeness
 from recurra.llm.language_model import score_texts
-from recurra.llm.line_duplicates import repeated_lines, within_edits
+from recurra.llm.line_duplicates import repeated_lines, similar_lines, within_edits
 from recurra.llm.mixing import mix_blocks, mix_documents, word_count
 from recurra.llm.near_duplicates import near_duplicate_groups, superminhash
 from recurra.llm.quality import importance_weights, largest, resample
@@ -265,6 +265,29 @@ def test_repeated_lines_allow_two_edits(spark, odd, empty):
     assert repeated_lines(empty).count() == 0
 
 
+def test_similar_lines_equal_comparing_all_pairs(spark):
+    pick = random.Random(5)
+    lines = set()
+    for length in (24, 47, 120):
+        base = pick.choices("abcdé ", k=length)
+        for _ in range(60):
+            line = list(base)
+            for _ in range(pick.randrange(0, 6)):
+                at = pick.randrange(len(line))
+                line[at:at + pick.randrange(2)] = pick.choices("abcdé ", k=pick.randrange(2))
+            lines.add("".join(line))
+    table = spark.createDataFrame(list(enumerate(sorted(lines))), "id long, line string")
+    near = table.alias("x").join(table.alias("y"), F.expr("x.id < y.id and levenshtein(x.line, y.line) <= 2")).select(
+        "x.id", "y.id").collect()
+    group = {i: i for i in range(len(lines))}
+    for _ in lines:
+        for a, b in near:
+            group[a] = group[b] = min(group[a], group[b])
+    linked = {i for pair in near for i in pair}
+    assert 0 < len(linked) < len(lines)
+    assert {r["id"]: r["component"] for r in similar_lines(table, 2).collect()} == {i: group[i] for i in linked}
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_within_edits_equals_levenshtein(spark, edits):
     pick = random.Random(edits)
