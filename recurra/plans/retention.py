@@ -20,6 +20,7 @@ from recurra.operators.first_rows import (
     latest_per_key,
 )
 from recurra.operators.periods import effective_periods, in_force
+from recurra.operators.skew import join_spread
 from recurra.sources import Tables
 
 def customer_status_as_of(customers: DataFrame, subscriptions: DataFrame,
@@ -204,7 +205,7 @@ def usage_before_churn(usage_events: DataFrame, customers: DataFrame, subscripti
     churned = customer_status_as_of(customers, subscriptions, as_of).where(
         F.col("status") == "churned").select("customer_id", "churn_date")
     usage = usage_events.select("customer_id", "event_date", "login_count", "active_users_count")
-    joined = usage.join(churned, "customer_id").where(
+    joined = join_spread(usage, churned, "customer_id", ["event_date", "login_count", "active_users_count"]).where(
         (F.col("event_date") <= F.col("churn_date"))
         & (F.col("event_date") > F.date_sub(F.col("churn_date"), 7 * weeks)))
     weeks_before = F.floor(F.datediff(F.col("churn_date"), F.col("event_date")) / 7).cast("int")
@@ -228,7 +229,8 @@ def label_pre_cancellation(usage_events: DataFrame, subscriptions: DataFrame) ->
                             & F.col("customer_id").isNotNull())
         .groupBy("customer_id").agg(F.max("end_date").alias("_cancel"))
     )
-    joined = usage_events.select("event_id", "customer_id", "event_date").join(cancel, "customer_id")
+    usage = usage_events.select("event_id", "customer_id", "event_date")
+    joined = join_spread(usage, cancel, "customer_id", ["event_id", "event_date"])
     days = F.datediff(F.col("_cancel"), F.col("event_date"))
     weeks = F.floor(days / 7).cast("int")
     return joined.select(
