@@ -18,7 +18,7 @@ union, and a group holds all documents that links connect.
    copies costs a few comparisons a document and not one for each pair. This
    repeats with other members; then what still stands apart from a bucket's
    largest component is compared with every member, block by block, unless the
-   signatures rule a link out.
+   sizes of the two sets rule a link out.
 4. Comparisons count intersections of the full sets. Links are grouped by a
    distributed union-find.
 """
@@ -37,7 +37,6 @@ from recurra.llm.storage import read_documents, stored
 from recurra.llm.words import mix, runs, shingles, split_words
 
 SLOTS, BAND = 125, 5
-_MARGIN = 0.1
 _STAR_ROUNDS = 2
 _BLOCK = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -69,8 +68,7 @@ def superminhash(owner: np.ndarray, element: np.ndarray, n_sets: int, slots: int
     return best.reshape(n_sets, slots)
 
 
-_SIGNATURE_SCHEMA = ("doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
-                     "sketch array<short>")
+_SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def _signatures(words: int):
@@ -88,12 +86,11 @@ def _signatures(words: int):
                 for k in range(BAND):
                     folded = mix(folded + signature[:, k::BAND])
                 folded = mix(folded + np.arange(SLOTS // BAND, dtype=np.uint64) * _STEP)
-                lists = [pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * a.shape[1]),
-                                                  pa.array(a.reshape(-1)))
-                         for a in (folded.view(np.int64), mix(signature).astype(np.uint16).view(np.int16))]
+                bands = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * folded.shape[1]),
+                                                 pa.array(folded.view(np.int64).reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
-                    [run.column("doc_id"), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), *lists],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "sketch"])
+                    [run.column("doc_id"), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums), bands],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
     return sign
 
 
@@ -135,8 +132,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(docs.mapInArrow(_signatures(words), _SIGNATURE_SCHEMA), "signatures")
     sets = stored(signed.filter("n_shingles > 0").groupBy("set_a", "set_b")
-                  .agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "bands", "sketch")).alias("first"))
-                  .select("id", "set_a", "set_b", "first.bands", "first.sketch"), "sets")
+                  .agg(F.min("doc_id").alias("id"), F.min(F.struct("doc_id", "bands")).alias("first"))
+                  .select("id", "set_a", "set_b", "first.bands"), "sets")
 
     members = sets.select("id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
@@ -196,19 +193,16 @@ def _links_between(apart: DataFrame, sets: DataFrame, texts: DataFrame, words: i
     outside = blocks.filter("component <> main").select(
         "bucket", "id", "component", F.lit(True).alias("outside"),
         F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), row.alias("row"))
-    full = (every.unionByName(outside).join(sets.select("id", "bands", "sketch"), "id")
+    full = (every.unionByName(outside).join(sets.select("id", "bands"), "id")
             .join(texts.select(F.col("doc_id").alias("id"), "text"), "id"))
     return full.groupBy("bucket", "row", "column").applyInArrow(_compared(words, percent), "a long, b long")
 
 
 def _compared(words: int, percent: int):
-    least = SLOTS * (percent / 100 - _MARGIN)
-
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         ids, components, bucket = (block.column(c).to_numpy() for c in ("id", "component", "bucket"))
-        bands, sketch = (block.column(c).combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-                         for c in ("bands", "sketch"))
+        bands = block.column("bands").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         outside = block.column("outside").to_numpy()
         members = np.flatnonzero(~outside)
         sets: list[np.ndarray] = []
@@ -216,20 +210,28 @@ def _compared(words: int, percent: int):
             for run in runs(batch, "text"):
                 owner, element = shingles(split_words(run.column("text")), words)
                 sets += np.split(element, np.searchsorted(owner, np.arange(1, run.num_rows)))
+        sizes = np.array([len(s) for s in sets])
+        # Shingles are numbered, so that a table of marks counts an intersection without sorting.
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(numbers, np.cumsum(sizes)[:-1])
+        marked = np.zeros(len(distinct), dtype=bool)
         found = []
         for i in np.flatnonzero(outside):
-            agree = (sketch[members] == sketch[i]).sum(axis=1) >= least
-            near = members[agree & (components[members] != components[i])]
+            # An intersection is at most the smaller set, a union at least the larger one.
+            small, large = np.minimum(sizes[members], sizes[i]), np.maximum(sizes[members], sizes[i])
+            near = members[(100 * small >= percent * large) & (components[members] != components[i])]
             # A pair that shares several buckets is compared in the first of them only.
             same = bands[near] == bands[i]
             near = near[bands[i][same.argmax(axis=1)] == bucket[i]]
             linked = set()
+            marked[sets[i]] = True
             for j in near:
                 if components[j] not in linked:
-                    common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * common >= percent * (len(sets[i]) + len(sets[j]) - common):
+                    common = np.count_nonzero(marked[sets[j]])
+                    if 100 * common >= percent * (sizes[i] + sizes[j] - common):
                         linked.add(components[j])
                         found.append((ids[i], ids[j]))
+            marked[sets[i]] = False
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 

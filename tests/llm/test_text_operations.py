@@ -85,6 +85,17 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(sets[i]), label[i]) for i in range(len(texts))}
 
 
+def test_near_duplicates_link_pairs_whose_signatures_look_too_different(spark):
+    # Made-up words: the first two texts share exactly 80 %, but only 87 of their 125 signature slots.
+    own = words(110, 4229)
+    texts = [" ".join(own[:99]), " ".join(own[11:])]
+    # Parts of both texts crowd the buckets of the pair without being alike enough for a link.
+    texts += [" ".join(random.Random(k).sample(own[11:99], 66)) for k in range(200)]
+    got = rows(near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+                                     words=1, percent=80))
+    assert got[0]["component_id"] == got[1]["component_id"] == 0
+
+
 def test_near_duplicates_of_odd_rows(odd, empty):
     got = rows(near_duplicate_groups(odd))
     assert {i: r["component_id"] for i, r in got.items()} == {1: 1, 2: 2, 3: 3, 4: 4, 5: 4}
