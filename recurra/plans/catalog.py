@@ -6,7 +6,7 @@ marts refresh job writes them all, and tests iterate over them.
 
 from __future__ import annotations
 
-from recurra.plans import billing, churn, engagement, faults, kpis, quality, recurring, retention, revenue, risk
+from recurra.plans import billing, churn, engagement, faults, kpis, model, quality, recurring, retention, revenue, risk
 from recurra.streaming import ingest, weekly_usage
 
 REPORTS = {
@@ -56,6 +56,7 @@ REPORTS = {
     "discount_leakage_by_channel": retention.discount_leakage_by_channel_job,
     "churn_propensity_rule": retention.churn_propensity_rule_job,
     "customer_health_profile": retention.customer_health_profile_job,
+    "churn_prediction_model": model.churn_prediction_model_job,
     "usage_trend": risk.usage_trend_job,
     "ticket_signals": risk.ticket_signals_job,
     "failed_payment_customers": risk.failed_payment_customers_job,
