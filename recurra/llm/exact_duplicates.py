@@ -63,13 +63,14 @@ def exact_duplicate_groups(docs: DataFrame, keep: str = "smallest", partitions:
     as empty. Returns one row per input row: ``doc_id``, ``keep_id`` (the
     ``smallest`` or ``largest`` doc_id of the group), ``group_size``, ``kept``
     (doc_id = keep_id) and ``text_sha256``. Rows that repeat both doc_id and
-    text count as members and are all kept or all dropped. An empty table
-    gives an empty result.
+    text count as members and are all kept or all dropped. A null doc_id is
+    kept only where no row of the group has another. An empty table gives an
+    empty result.
     """
     if keep not in ("smallest", "largest"):
         raise ValueError(f"keep must be 'smallest' or 'largest', not {keep!r}")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    order = F.col("doc_id") if keep == "smallest" else F.col("doc_id").desc()
+    order = F.col("doc_id").asc_nulls_last() if keep == "smallest" else F.col("doc_id").desc_nulls_last()
     best = F.min if keep == "smallest" else F.max
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.cast("binary").alias("text"),
                         F.substring(text, 1, _HEAD).alias("head"), F.xxhash64(text).alias("hash"))
@@ -84,7 +85,7 @@ def exact_duplicate_groups(docs: DataFrame, keep: str = "smallest", partitions:
     keep_id = F.coalesce("all_keep", "keep_id")
     return runs.join(F.broadcast(joined), "text_sha256", "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("all_size", "group_size").alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"), "text_sha256")
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 
 
 def exact_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:

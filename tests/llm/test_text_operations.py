@@ -117,6 +117,14 @@ def test_exact_duplicates(spark, empty, keep, pick):
     assert exact_duplicate_groups(empty, keep).count() == 0
 
 
+@pytest.mark.parametrize("keep, best", [("smallest", 3), ("largest", 4)])
+def test_exact_duplicates_prefer_rows_with_an_id(spark, keep, best):
+    docs = spark.createDataFrame([(None, "same"), (3, "same"), (4, "same"), (None, "own")], "doc_id long, text string")
+    got = exact_duplicate_groups(docs, keep, partitions=2).select("doc_id", "keep_id", "group_size", "kept").collect()
+    assert {tuple(r) for r in got} == {(None, best, 3, False), (3, best, 3, best == 3), (4, best, 3, best == 4),
+                                       (None, None, 1, True)}
+
+
 def test_mix_reaches_targets(spark, odd, empty):
     texts = [(k, " ".join(words(1 + k % 90, k)), "big" if k % 10 else "tiny") for k in range(300)]
     docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
