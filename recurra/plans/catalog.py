@@ -6,7 +6,21 @@ marts refresh job writes them all, and tests iterate over them.
 
 from __future__ import annotations
 
-from recurra.plans import billing, churn, engagement, faults, kpis, model, quality, recurring, retention, revenue, risk
+from recurra.plans import (
+    backtest,
+    billing,
+    churn,
+    engagement,
+    faults,
+    kpis,
+    lifetimes,
+    model,
+    quality,
+    recurring,
+    retention,
+    revenue,
+    risk,
+)
 from recurra.streaming import ingest, weekly_usage
 
 REPORTS = {
@@ -23,6 +37,11 @@ REPORTS = {
     "revenue_lost_by_tier": billing.revenue_lost_by_tier_job,
     "dunning_recovery": billing.dunning_recovery_job,
     "payment_reconciliation": billing.payment_reconciliation_job,
+    "days_sales_outstanding": billing.days_sales_outstanding_job,
+    "customer_survival": lifetimes.customer_survival_job,
+    "recurring_revenue_forecast": lifetimes.recurring_revenue_forecast_job,
+    "customer_lifetime_value": lifetimes.customer_lifetime_value_job,
+    "churn_warning_backtest": backtest.churn_warning_backtest_job,
     "billing_schedule": billing.billing_schedule_job,
     "missing_invoices": billing.missing_invoices_job,
     "implied_discount": billing.implied_discount_job,

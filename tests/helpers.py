@@ -7,6 +7,18 @@ import math
 from decimal import Decimal
 
 
+def frame(spark, name, rows):
+    """Made-up rows of table ``name``, given as dicts of the columns that matter."""
+    from recurra.sources import RAW_SCHEMAS
+
+    def value(v):
+        if isinstance(v, float):
+            return Decimal(str(v))
+        return dt.date.fromisoformat(v) if isinstance(v, str) and len(v) == 10 and v[4] == v[7] == "-" else v
+    schema = RAW_SCHEMAS[name]
+    return spark.createDataFrame([tuple(value(r.get(f)) for f in schema.fieldNames()) for r in rows], schema)
+
+
 def norm(v):
     if v is None:
         return None
