@@ -25,18 +25,29 @@ NULL_TOKENS = [
 
 _INPUT_BLOCK = "_input_block"
 
+# What an unquoted empty field reads as, to keep it apart from the empty text "". Not a character that text uses.
+_NO_VALUE = "\uE000"
+
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def read_raw(spark: SparkSession, path: str, name: str, null_tokens: Iterable[str] = NULL_TOKENS,
-             with_input_order: bool = True) -> DataFrame:
+             with_input_order: bool = True, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV export of table ``name`` with every column as text.
 
     Columns are found by their names in the header, in any order; a missing
-    one is an error, others are left out. Quoted fields may hold commas. Values equal to one of ``null_tokens``
-    become null. With ``with_input_order`` the rows carry their position in
-    the input: file path, then a number that increases along the file
+    one is an error, others are left out. All files of a folder must have the same header.
+    Quoted fields may hold commas, quotes and line breaks. Values equal to one of ``null_tokens``
+    become null, as do fields left empty without quotes. With ``with_input_order`` the rows carry
+    their position in the input: file path, then a number that increases along the file
     (block start and row number within the block's task).
+
+    A record may span lines, so each file is read by one task. If none does,
+    ``multi_line=False`` lets Spark split large files.
     """
-    df = spark.read.option("header", True).option("escape", '"').option("multiLine", False).csv(path)
+    df = (spark.read.options(**CSV_OPTIONS).option("multiLine", multi_line).option("enforceSchema", False)
+          .option("nullValue", _NO_VALUE).csv(path))
     columns = RAW_SCHEMAS[name].fieldNames()
     missing = [c for c in columns if c not in df.columns]
     if missing:
@@ -103,9 +114,7 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parq
         path = f"{out_dir.rstrip('/')}/{name}.{fmt}"
         writer = data.write.mode(mode)
         if fmt == "csv":
-            (writer.option("header", True).option("escape", '"')
-             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path))
+            writer.options(**CSV_OPTIONS).csv(path)
         else:
             writer.format(fmt).save(path)
         paths[name] = path

@@ -60,13 +60,13 @@ class SnapshotStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, *, partition_by: list[str] | None = None,
-              version: str | None = None) -> str:
+              version: str | None = None, fmt: str = "parquet", options: dict | None = None) -> str:
         """Write ``df`` as a new committed version of ``name``; return its folder."""
         path = f"{self.table_dir(name)}/v={version or new_version()}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.format(fmt).options(**(options or {})).save(path)
         return path
 
     def versions(self, name: str) -> list[str]:

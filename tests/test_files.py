@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from recurra.plans import quality
-from recurra.sources import RAW_SCHEMAS, Tables
+from recurra.plans.exports import clean_csv_exports
+from recurra.sources import INPUT_ORDER, RAW_SCHEMAS, Tables
 from recurra.sources.files import read_raw, register_tables, to_typed, write_tables
-from tests.helpers import spark_rows
+from recurra.sources.store import SnapshotStore
+from tests.helpers import frame, spark_rows
 
 
 @pytest.mark.parametrize("name", ["customers", "subscriptions", "invoices", "usage_events", "support_tickets"])
@@ -61,3 +63,41 @@ def test_columns_are_found_by_name_and_output_can_be_replaced(spark, sf0001, tmp
     write_tables({"customers": original.drop("country")}, str(tmp_path), "csv", mode="overwrite")
     with pytest.raises(ValueError, match="country"):
         read_raw(spark, paths["customers"], "customers")
+
+
+def test_fields_with_line_breaks_quotes_and_empty_text(spark, tmp_path):
+    # Made-up company names that a careless reader would split, trim or lose.
+    names = ["a,b", 'say "hi"', '"', "two\nlines", "two\r\nlines", "\r", "  padded\t", "é ü", "back\\", "", None, "NA"]
+    customers = frame(spark, "customers", [{"customer_id": f"C{k}", "company_name": v} for k, v in enumerate(names)])
+    paths = write_tables({"customers": customers}, str(tmp_path), fmt="csv")
+    back = read_raw(spark, paths["customers"], "customers", null_tokens=(), with_input_order=False).collect()
+    assert {r.customer_id: r.company_name for r in back} == {f"C{k}": v for k, v in enumerate(names)}
+
+
+def test_clean_exports_equals_cleaning_the_tables(spark, data_root, tmp_path):
+    raw = quality.raw_tables(spark, f"{data_root}/odd")
+    want = quality.clean_all_tables(spark, raw, str(tmp_path / "direct")).collect()
+    exports = {t: df.orderBy(*INPUT_ORDER) if INPUT_ORDER[0] in df.columns else df for t, df in raw.items()}
+    write_tables({t: df.select(*reversed(df.columns)) for t, df in exports.items()}, str(tmp_path / "in"), "csv")
+    store = SnapshotStore(spark, str(tmp_path / "out"))
+    clean = SnapshotStore(spark, str(tmp_path / "direct"))
+    files = []
+    for _ in range(2):
+        log = clean_csv_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+        assert log == want
+        files.append({t: store.latest(f"csv/{t}") for t in quality.TABLES})
+    assert not set(files[0].values()) & set(files[1].values())
+    for t in quality.TABLES:
+        first, again = (spark_rows(read_raw(spark, f[t], t, (), with_input_order=False)) for f in files)
+        assert first == again
+        columns = [F.col(c).cast("string") for c in quality.CLEAN_COLUMNS[t] if c != "loaded_at"]
+        assert spark_rows(read_raw(spark, files[1][t], t, (), with_input_order=False).select(columns)) == spark_rows(
+            clean.read(f"clean/{t}").select(columns))
+
+
+def test_log_counted_while_writing_equals_the_lazy_one(spark, sf001, tmp_path):
+    raw = quality.raw_tables(spark, sf001)
+    assert quality.clean_all_tables(spark, raw, str(tmp_path)).collect() == quality.quality_log(raw).orderBy("step").collect()
+    empty = {t: df.limit(0) for t, df in raw.items()}
+    log = quality.clean_all_tables(spark, empty, str(tmp_path)).collect()
+    assert [(r.step, r.rows_affected) for r in log] == [(k, 0) for k in range(1, 18)]
