@@ -1,13 +1,18 @@
 """Lines that repeat across documents, exactly or with a few typing edits.
 
-Two lines are alike when at most ``edits`` insertions, deletions and
-replacements of characters turn one into the other. Cut the shorter line into
-``edits + 1`` segments: that many edits leave at least one of them whole, and
+Two lines are alike when few enough insertions, deletions and replacements of
+characters turn one into the other: one for every 8 characters of the shorter
+line, up to a limit. Cut the shorter line into one segment more than that: the
+edits leave at least one of them whole, and
 it lies in the other line within a few places of where it was. So segments are
 indexed by the line's length, their number and their text, and every line looks
 up its substrings of the right lengths at the right places. Whatever two lines
 meet are compared in full by a banded, bit-parallel edit distance.
 
+Hundreds of thousands of lines may be alike. So the lines that share a segment are
+first compared with a few of them only, and what that links counts as one group; then
+only lines of different groups are compared.
+
 Everything is built from DataFrame functions, and runs within Spark's JVM.
 """
 
@@ -19,7 +24,9 @@ from pyspark.sql import functions as F
 from recurra.llm.components import connected_components
 from recurra.llm.storage import read_documents, stored
 
-SHORTEST = 16
+CHARACTERS_PER_EDIT = 8
+_CENTRES = 8
+_BITS = 24
 _LETTERS = "etaoinsrhldcumfpgw"
 _PIECES = 16
 
@@ -36,16 +43,30 @@ def _key(length: Column, number: int, text: Column) -> Column:
     return F.xxhash64(length.cast("int"), F.lit(number), text)
 
 
+def allowed_edits(length: Column, edits: int) -> Column:
+    """How many edits a line of ``length`` characters may be away from a longer one."""
+    return F.least(F.floor(length / CHARACTERS_PER_EDIT), F.lit(edits))
+
+
+def _keys(edits: int) -> Column:
+    """Keys of a line's own segments."""
+    return F.array_compact(F.array(*(
+        F.when(allowed_edits(F.col("length"), edits) == e, _key(F.col("length"), k, F.substring("line", start, size)))
+        for e in range(1, edits + 1) for k, (start, size) in enumerate(_segments(F.col("length"), e)))))
+
+
 def _probes(edits: int) -> Column:
     """Keys of the segments that a line as short or shorter, and alike, could have left in this one."""
     found = []
-    for less in range(edits + 1):
-        length = F.col("length") - less
-        for k, (start, size) in enumerate(_segments(length, edits)):
-            # With k edits before the segment at most, and the rest after it, it moves this far at most.
-            for shift in range(max(-k, less - (edits - k)), min(k, less + (edits - k)) + 1):
-                found.append(_key(length, k, F.substring("line", start + shift, size)))
-    return F.array_distinct(F.array(*found))
+    for e in range(1, edits + 1):
+        for less in range(e + 1):
+            length = F.col("length") - less
+            for k, (start, size) in enumerate(_segments(length, e)):
+                # With k edits before the segment at most, and the rest after it, it moves this far at most.
+                for shift in range(max(-k, less - (e - k)), min(k, less + (e - k)) + 1):
+                    found.append(F.when(allowed_edits(length, edits) == e,
+                                        _key(length, k, F.substring("line", start + shift, size))))
+    return F.array_distinct(F.array_compact(F.array(*found)))
 
 
 def _letters() -> Column:
@@ -113,37 +134,80 @@ def within_edits(one: Column, two: Column, edits: int) -> Column:
     return F.exists(F.array(F.struct(characters(one).alias("one"), characters(two).alias("two"))), compare)
 
 
+def _among(ids: DataFrame) -> Column:
+    """Whether a row's id may be one of ``ids``: false only if it isn't.
+
+    The ids are marked in 16 million bits, 2 MB however many there are. Where they are few,
+    this spares a join most of its rows.
+    """
+    place = F.pmod("id", F.lit(1 << _BITS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    marked = ids.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    every = ids.sparkSession.range(1 << _BITS - 6).withColumnRenamed("id", "word").join(marked, "word", "left")
+    words = every.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")))).alias("w"))
+    return F.getbit(F.element_at(words.select("w.bits").scalar(), (word + 1).cast("int")), bit) == 1
+
+
 def similar_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Groups of alike lines, as ``id`` and the group's smallest id as ``component``.
 
-    ``lines`` has distinct ``line`` texts with a unique ``id``. Lines shorter
-    than 16 characters, or than 8 for each edit, are alike only if equal.
+    ``lines`` has distinct ``line`` texts with a unique ``id``. Lines are alike if at most
+    ``edits`` edits apart, and at most one for every 8 characters of the shorter one: so
+    lines shorter than 8 characters are alike only if equal.
     """
-    lines = stored(lines.select("id", "line", F.char_length("line").alias("length"))
-                   .filter(F.col("length") >= max(SHORTEST, 8 * edits)), "lines")
-    index = lines.select("id", F.explode(F.array(*(
-        _key(F.col("length"), k, F.substring("line", start, size))
-        for k, (start, size) in enumerate(_segments(F.col("length"), edits))))).alias("key"))
+    lines = lines.select("id", "line", F.char_length("line").alias("length")).filter(
+        F.col("length") >= CHARACTERS_PER_EDIT)
+    index = lines.select("id", F.explode(_keys(edits)).alias("key"))
     probe = lines.select(F.col("id").alias("other"), F.explode(_probes(edits)).alias("probe"))
     # Few lines share a segment with another; only those go on, one row for each segment and not for each pair.
-    probe = stored(probe.join(index, (F.col("probe") == F.col("key")) & (F.col("id") != F.col("other")), "left_semi"),
-                   "line-probes")
-    index = stored(index.join(probe.select(F.col("probe").alias("key")).distinct(), "key", "left_semi"), "line-segments")
-    met = index.select("id").union(probe.select("other")).distinct()
-    texts = stored(lines.join(met, "id").select("id", "line", _letters().alias("letters")), "met-lines")
+    probe = stored(probe.join(index, (F.col("probe") == F.col("key")) & (F.col("id") != F.col("other")), "left_semi")
+                   .select(F.col("probe").alias("key"), "other"), "line-probes")
+    index = stored(index.join(probe.select("key").distinct(), "key", "left_semi"), "line-segments")
+    met = stored(index.select("id").union(probe.select("other")).distinct(), "met-ids")
+    texts = stored(lines.filter(_among(met)).join(met, "id").select("id", "line", _letters().alias("letters")),
+                   "met-lines")
 
     def of(side: str, column: str) -> DataFrame:
         return texts.select(F.col("id").alias(side), F.col(column).alias(f"{column}_{side}"))
 
-    # Letters rule out most lines that share a segment before they become a pair.
-    likely = (F.col("probe") == F.col("key")) & (F.col("id") != F.col("other")) & (
-        F.bit_count(F.col("letters_id").bitwiseXOR(F.col("letters_other"))) <= 2 * edits)
-    pairs = (index.join(of("id", "letters"), "id").join(probe.join(of("other", "letters"), "other"), likely)
-             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    alike = (pairs.join(of("a", "line"), "a").join(of("b", "line"), "b")
-             .filter(_pieces_stay(F.col("line_a"), F.col("line_b"), edits))
-             .filter(within_edits(F.col("line_a"), F.col("line_b"), edits)))
-    return connected_components(alike.select("a", "b"))
+    def alike(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose texts are alike."""
+        both = (pairs.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                .join(of("a", "line"), "a").join(of("b", "line"), "b"))
+        one, two = F.col("line_a"), F.col("line_b")
+        may = allowed_edits(F.least(F.char_length(one), F.char_length(two)), edits)
+        near = F.lit(False)
+        for e in range(1, edits + 1):
+            near = near | ((may == e) & _pieces_stay(one, two, e) & within_edits(one, two, e))
+        return both.filter(near).select("a", "b")
+
+    def known(side: str, groups: DataFrame | None = None) -> DataFrame:
+        """Each line's letters and, if given, its group so far."""
+        rows = texts.select("id", "letters")
+        if groups is not None:
+            rows = rows.join(groups, "id", "left").withColumn(f"group_{side}", F.coalesce("component", "id"))
+        return rows.drop("component").withColumnsRenamed({"id": side, "letters": f"letters_{side}"})
+
+    # An edit changes two letters at most, which rules out most lines before they become a pair.
+    likely = F.bit_count(F.col("letters_id").bitwiseXOR(F.col("letters_other"))) <= 2 * edits
+    pair = [F.col("id").alias("a"), F.col("other").alias("b")]
+    dealt = F.xxhash64("id")
+    centres = index.groupBy("key", F.pmod(dealt, F.lit(_CENTRES))).agg(F.min(F.struct(dealt, "id")).alias("least")).select(
+        "key", "least.id")
+    stars = stored(connected_components(alike(
+        probe.join(known("other"), "other").join(centres.join(known("id"), "id"), "key").filter(likely).select(pair))),
+        "line-stars")
+
+    main = centres.groupBy("key").agg(F.min("id").alias("id")).join(known("id", stars), "id").select(
+        "key", F.col("group_id").alias("main"))
+    own = stored(index.join(known("id", stars), "id").join(main, "key"), "line-segments")
+    others = stored(probe.join(known("other", stars), "other").join(main, "key").withColumnRenamed("main", "same"),
+                    "line-probes")
+    # Of two lines in different groups, one at least isn't in the main one of their segment.
+    apart = (own.filter("group_id <> main").join(others, "key").union(
+        own.filter("group_id = main").join(others.filter("group_other <> same"), "key"))
+        .filter(likely & (F.col("group_id") != F.col("group_other"))).select(pair))
+    return connected_components(alike(apart).union(stars.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def repeated_lines(docs: DataFrame, edits: int = 2) -> DataFrame:

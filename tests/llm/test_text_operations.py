@@ -286,7 +286,7 @@ def test_repeated_lines_allow_two_edits(spark, odd, empty):
 
 def test_similar_lines_equal_comparing_all_pairs(spark):
     pick = random.Random(5)
-    lines = set()
+    lines = {"".join(pick.choices("ab ", k=n)) for n in range(3, 16) for _ in range(12)}
     for length in (24, 47, 120):
         base = pick.choices("abcdé ", k=length)
         for _ in range(60):
@@ -296,7 +296,8 @@ def test_similar_lines_equal_comparing_all_pairs(spark):
                 line[at:at + pick.randrange(2)] = pick.choices("abcdé ", k=pick.randrange(2))
             lines.add("".join(line))
     table = spark.createDataFrame(list(enumerate(sorted(lines))), "id long, line string")
-    near = table.alias("x").join(table.alias("y"), F.expr("x.id < y.id and levenshtein(x.line, y.line) <= 2")).select(
+    near = table.alias("x").join(table.alias("y"), F.expr(
+        "x.id < y.id and levenshtein(x.line, y.line) <= least(2, least(length(x.line), length(y.line)) div 8)")).select(
         "x.id", "y.id").collect()
     group = {i: i for i in range(len(lines))}
     for _ in lines:
@@ -307,6 +308,13 @@ def test_similar_lines_equal_comparing_all_pairs(spark):
     assert {r["id"]: r["component"] for r in similar_lines(table, 2).collect()} == {i: group[i] for i in linked}
 
 
+def test_a_thousand_alike_lines_and_one_that_differs(spark):
+    lines = [f"ticket {k:03} was closed by the night shift" for k in range(1000)]
+    table = spark.createDataFrame([*enumerate(lines), (1000, "ticket 12 wasn't shut by the night shift")],
+                                  "id long, line string")
+    assert {r["id"]: r["component"] for r in similar_lines(table, 2).collect()} == dict.fromkeys(range(1000), 0)
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_within_edits_equals_levenshtein(spark, edits):
     pick = random.Random(edits)
