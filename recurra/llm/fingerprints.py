@@ -1,10 +1,12 @@
 """Fingerprints of documents from prefix polynomial hashes.
 
-A text's characters, each replaced by a random 64-bit number, are the
-coefficients of a polynomial. An array of its partial sums modulo 2**64 gives
+A text's characters, each replaced by a random number, are the
+coefficients of a polynomial. An array of its partial sums modulo a prime gives
 the hash of any span by one subtraction and one multiplication, so any two
 spans can be compared without reading them again, and the longest common
-extension from two positions is found by binary search over its length.
+extension from two positions is found by binary search over its length. Two
+primes make a chance match of different spans unlikely: modulo a power of two,
+some texts would collide whatever the polynomial's argument.
 """
 
 from __future__ import annotations
@@ -16,10 +18,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recurra.llm.words import inverse_powers, mix, powers
+from recurra.llm.words import mix
 
-SPAN, SHORT_SPAN, BINS = 12, 4, 64
+SPAN, BINS = 8, 64
 _EMPTY = 0xFFFF
+#: Primes below 2**31, so that products fit into 64 bits, each with the argument of its polynomial.
+_FIELDS = [((1 << 31) - 1, 1_103_515_245), ((1 << 31) - 19, 1_664_525_013)]
+
+
+class _Powers:
+    """Powers of a number modulo a prime, computed as far as needed."""
+
+    def __init__(self, base: int, prime: int):
+        self.base, self.prime, self.values = base, prime, np.ones(1, np.int64)
+
+    def upto(self, n: int) -> np.ndarray:
+        while len(self.values) < n:
+            step = pow(self.base, len(self.values), self.prime)
+            self.values = np.concatenate([self.values, self.values * step % self.prime])
+        return self.values[:n]
+
+
+_POWERS = [(prime, _Powers(base, prime), _Powers(pow(base, -1, prime), prime)) for prime, base in _FIELDS]
 
 
 class PrefixHashes:
@@ -28,13 +48,19 @@ class PrefixHashes:
     def __init__(self, text: str):
         points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64)
         self.n = len(points)
-        self.prefix = np.zeros(self.n + 1, dtype=np.uint64)
-        np.cumsum(mix(points + np.uint64(1)) * powers(self.n), out=self.prefix[1:])
+        values = (mix(points + np.uint64(1)) >> np.uint64(33)).astype(np.int64)
+        self.prefix = []
+        for prime, powers, _ in _POWERS:
+            sums = np.zeros(self.n + 1, np.int64)
+            np.cumsum(values * powers.upto(self.n) % prime, out=sums[1:])
+            self.prefix.append(sums % prime)
 
     def spans(self, begin, end) -> np.ndarray:
         """Hashes of the spans from ``begin`` up to ``end``; equal spans have equal hashes."""
         begin = np.atleast_1d(begin)
-        return (self.prefix[end] - self.prefix[begin]) * inverse_powers(self.n + 1)[begin]
+        one, two = ((sums[end] - sums[begin]) % prime * inverse.upto(self.n + 1)[begin] % prime
+                    for sums, (prime, _, inverse) in zip(self.prefix, _POWERS))
+        return (one << 31 | two).astype(np.uint64)
 
     def common_extension(self, other: PrefixHashes, here: int = 0, there: int = 0) -> int:
         """How many characters from ``here`` on equal those of ``other`` from ``there`` on."""
@@ -48,14 +74,17 @@ class PrefixHashes:
         return low
 
     def fingerprint(self) -> str:
-        """Hash of the whole text, then the smallest hash of its spans in each of ``BINS`` classes, in hex."""
-        length = SPAN if self.n >= 4 * SPAN else min(SHORT_SPAN, self.n)
+        """Hash of the whole text, then the smallest hash of its spans in each of ``BINS`` classes, in hex.
+
+        A text shorter than ``SPAN`` is its only span.
+        """
+        length = min(SPAN, self.n)
         begin = np.arange(self.n - length + 1 if self.n else 0)
         values = mix(self.spans(begin, begin + length)) if self.n else np.zeros(0, np.uint64)
         least = np.full(BINS, np.iinfo(np.uint64).max, dtype=np.uint64)
         np.minimum.at(least, (values >> np.uint64(58)).astype(np.int64), values)
         short = np.where(least == np.iinfo(np.uint64).max, _EMPTY, mix(least) % np.uint64(_EMPTY)).astype(">u2")
-        whole = mix(self.prefix[-1:] + np.uint64(self.n)).astype(">u8")
+        whole = mix(self.spans(0, self.n) + np.uint64(self.n)).astype(">u8")
         return whole.tobytes().hex() + short.tobytes().hex()
 
 

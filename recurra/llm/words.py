@@ -53,16 +53,6 @@ class _Powers:
 _POWERS, _INVERSES = _Powers(_BASE), _Powers(_BASE_INVERSE)
 
 
-def powers(n: int) -> np.ndarray:
-    """The first ``n`` powers of the number at which hashes evaluate their polynomial."""
-    return _POWERS.upto(n)
-
-
-def inverse_powers(n: int) -> np.ndarray:
-    """What undoes the first ``n`` of :func:`powers`."""
-    return _INVERSES.upto(n)
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts one after the other, and where each begins (and the last ends).
 

@@ -262,6 +262,19 @@ def test_prefix_hashes():
     assert one.spans(5, 20)[0] == two.spans(7, 22)[0] != one.spans(6, 21)[0]
 
 
+def test_fingerprints_of_texts_that_simple_hashes_confuse(spark):
+    # Letters in Thue-Morse order and the other way round collide modulo every power of two.
+    order = [bin(k).count("1") % 2 for k in range(2048)]
+    one, two = ("".join("ab"[x ^ flip] for x in order) for flip in (0, 1))
+    assert PrefixHashes(one).spans(0, 2048)[0] != PrefixHashes(two).spans(0, 2048)[0]
+    text = " ".join(words(20, 3))
+    rows = [(text[:n], text[:n + 1]) for n in (20, 47, 80)] + [("abc", "abc"), ("", ""), (one, two)]
+    signed = fingerprint_documents(fingerprint_documents(spark.createDataFrame(rows, "a string, b string"), "a", "x"), "b", "y")
+    near = signed.select(likeness("x", "y").alias("near"), (F.col("x") == F.col("y")).alias("equal")).collect()
+    assert min(r.near for r in near) > 0.8
+    assert [r.equal for r in near] == [False] * 3 + [True] * 2 + [False]
+
+
 def test_fingerprint_likeness(spark, odd, empty):
     a, b = " ".join(words(300, 1)), " ".join(words(300, 2))
     half = a[:len(a) * 3 // 4] + b[len(a) * 3 // 4:]
@@ -309,7 +322,7 @@ def test_similar_lines_equal_comparing_all_pairs(spark):
 
 
 def test_a_thousand_alike_lines_and_one_that_differs(spark):
-    lines = [f"ticket {k:03} was closed by the night shift" for k in range(1000)]
+    lines = [f"ticket {chr(0x4E00 + k)} was closed by the night shift" for k in range(1000)]
     table = spark.createDataFrame([*enumerate(lines), (1000, "ticket 12 wasn't shut by the night shift")],
                                   "id long, line string")
     assert {r["id"]: r["component"] for r in similar_lines(table, 2).collect()} == dict.fromkeys(range(1000), 0)
