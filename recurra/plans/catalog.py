@@ -20,8 +20,9 @@ from recurra.plans import (
     retention,
     revenue,
     risk,
+    segments,
 )
-from recurra.streaming import ingest, weekly_usage
+from recurra.streaming import feature_reach, ingest, weekly_usage
 
 REPORTS = {
     "mrr_by_start_month": revenue.mrr_by_start_month_job,
@@ -41,6 +42,8 @@ REPORTS = {
     "customer_survival": lifetimes.customer_survival_job,
     "recurring_revenue_forecast": lifetimes.recurring_revenue_forecast_job,
     "customer_lifetime_value": lifetimes.customer_lifetime_value_job,
+    "riskiest_segments": segments.riskiest_segments_job,
+    "csm_assignment_plan": segments.csm_assignment_plan_job,
     "churn_warning_backtest": backtest.churn_warning_backtest_job,
     "billing_schedule": billing.billing_schedule_job,
     "missing_invoices": billing.missing_invoices_job,
@@ -104,4 +107,5 @@ REPORTS = {
 STREAMS = {
     "streaming_weekly_usage": weekly_usage.streaming_weekly_usage_job,
     "incremental_usage_ingest": ingest.incremental_usage_ingest_job,
+    "feature_reach_trailing_year": feature_reach.feature_reach_trailing_year_job,
 }
