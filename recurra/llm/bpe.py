@@ -18,7 +18,6 @@ first needs them.
 from __future__ import annotations
 
 import base64
-import codecs
 import hashlib
 import os
 from collections.abc import Iterator
@@ -188,11 +187,61 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.split(text)))
 
 
+class Utf8Machine:
+    """Characters from UTF-8 bytes as they arrive.
+
+    Between two bytes it knows how many more the character needs, which ones may come next, and
+    the bits so far. Bytes that can't belong to any character give U+FFFD.
+    """
+
+    #: First bytes of longer characters: (first, last, bytes to come, and the range of the next one).
+    LEADS = [(0xC2, 0xDF, 1, 0x80, 0xBF), (0xE0, 0xE0, 2, 0xA0, 0xBF), (0xE1, 0xEC, 2, 0x80, 0xBF),
+             (0xED, 0xED, 2, 0x80, 0x9F), (0xEE, 0xEF, 2, 0x80, 0xBF), (0xF0, 0xF0, 3, 0x90, 0xBF),
+             (0xF1, 0xF3, 3, 0x80, 0xBF), (0xF4, 0xF4, 3, 0x80, 0x8F)]
+
+    def __init__(self):
+        self.leads = {byte: (n, low, high) for first, last, n, low, high in self.LEADS for byte in range(first, last + 1)}
+        self.missing, self.low, self.high, self.value = 0, 0, 0, 0
+
+    def feed(self, data: bytes) -> str:
+        """The characters that these bytes complete."""
+        out = []
+        for byte in data:
+            if self.missing:
+                if self.low <= byte <= self.high:
+                    self.missing, self.low, self.high = self.missing - 1, 0x80, 0xBF
+                    self.value = self.value << 6 | byte & 0x3F
+                    if not self.missing:
+                        out.append(chr(self.value))
+                    continue
+                out.append("\uFFFD")
+                self.missing = 0
+            if byte < 0x80:
+                out.append(chr(byte))
+            elif byte in self.leads:
+                self.missing, self.low, self.high = self.leads[byte]
+                self.value = byte & 0x3F >> self.missing
+            else:
+                out.append("\uFFFD")
+        return "".join(out)
+
+    def end(self) -> str:
+        """What is left of a character that never came to its end."""
+        left, self.missing = "\uFFFD" if self.missing else "", 0
+        return left
+
+
 class Decoder:
     """Bytes and text of token ids."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
+        self.texts: list[str | None] = []
+        machine = Utf8Machine()
+        for token in tokens:
+            text = machine.feed(token) + machine.end()
+            self.texts.append(None if "\uFFFD" in text else text)
+        self.partial = np.array([text is None for text in self.texts])
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
@@ -201,17 +250,31 @@ class Decoder:
         """Text as the ids arrive: each id gives the characters that it completes.
 
         A character split over several tokens comes out with its last byte.
-        Bytes that can't belong to any character give U+FFFD.
         """
-        complete = codecs.getincrementaldecoder("utf-8")("replace")
+        machine = Utf8Machine()
         for i in ids:
-            yield complete.decode(self.tokens[i])
-        yield complete.decode(b"", final=True)
+            yield machine.feed(self.tokens[i])
+        yield machine.end()
 
+    def text(self, ids: bytes) -> str:
+        """The whole text of some ids.
 
-def _rank_file(spark: SparkSession, path: str) -> bytes:
-    """A vocabulary file of a few MB, by any path that Spark reads."""
-    return bytes(spark.read.format("binaryFile").load(path).select("content").first()[0])
+        Between characters, a token of whole characters leaves the machine where it was. So only
+        tokens with a part of one pass through it, and those after them up to the character's end.
+        """
+        numbers = np.frombuffer(ids, dtype="<u4")
+        parts, found, machine, done = np.flatnonzero(self.partial[numbers]).tolist(), [], Utf8Machine(), 0
+        numbers = numbers.tolist()
+        for part in parts:
+            if part < done:
+                continue
+            found += map(self.texts.__getitem__, numbers[done:part])
+            done = part
+            while done == part or machine.missing and done < len(numbers):
+                found.append(machine.feed(self.tokens[numbers[done]]))
+                done += 1
+        found += map(self.texts.__getitem__, numbers[done:])
+        return "".join(found) + machine.end()
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN,
@@ -276,7 +339,7 @@ def token_digests_job(spark: SparkSession, base_dir: str, ranks_path: str | None
                 yield pa.RecordBatch.from_arrays(
                     [run.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()),
                      pa.array([hashlib.sha256(x).hexdigest() for x in ids]),
-                     pa.array([hashlib.sha256(decoder.decode(x)).hexdigest() for x in ids])],
+                     pa.array([hashlib.sha256(decoder.text(x).encode()).hexdigest() for x in ids])],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return read_documents(spark, base_dir).select("doc_id", "text").mapInArrow(

@@ -167,6 +167,11 @@ def test_bpe_equals_tiktoken_and_round_trips(spark, odd, empty, ranks):
         ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
         assert ids == reference.encode_ordinary(text)
         assert "".join(decoder.characters(iter(ids))) == text
+        assert decoder.text(np.array(ids, "<u4").tobytes()) == text
+    for k in range(200):  # ids that no text gives, with characters cut anywhere
+        ids = np.array([pick.randrange(256 if k % 2 else len(tokens)) for _ in range(50)], "<u4")
+        text = decoder.decode(ids.tobytes()).decode("utf-8", "replace")
+        assert decoder.text(ids.tobytes()) == "".join(decoder.characters(ids.tolist())) == text
     got = rows(bpe.decode_documents(bpe.encode_documents(odd, ranks), ranks))
     assert {i: bytes(r["decoded"]).decode() for i, r in got.items()} == {r[0]: r[1] or "" for r in ODD}
     assert got[4]["source"] == "a"
