@@ -14,9 +14,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recurra.sources import RAW_SCHEMAS, table_path
+from recurra.sources import table_path
 from recurra.sources.store import SnapshotStore, new_version, shared_root
-from recurra.streaming.weekly_usage import stream_source_path
+from recurra.streaming.deliveries import read_reports
 
 SUMMARY_SCHEMA = "month_start date, feature_used string, events bigint, customers binary"
 _LOG_HASHES = 14
@@ -64,10 +64,8 @@ class FeatureReach:
 
     def update(self) -> None:
         """Summarise the files that are new since the last run."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS["usage_events"])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        query = (reader.parquet(stream_source_path(self.source)).writeStream.foreachBatch(self._add)
+        reports = read_reports(self.spark, self.source, self.files_per_batch)
+        query = (reports.writeStream.foreachBatch(self._add)
                  .option("checkpointLocation", f"{self.state_dir}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
 

@@ -7,14 +7,12 @@ Rules, applied per row so the result does not depend on batching or order:
 * among the remaining reports, an ``event_id`` counts once, through its row
   with the earliest ``loaded_at``.
 
-Each micro-batch (``foreachBatch``) appends its accepted reports to a staged
-table and then recomputes the weekly rows of every week the batch touched,
-publishing them as a new version of those week partitions; a week is thus
-updated whenever it receives reports, and stops changing once the lateness
-limit has passed. Both writes are keyed by the batch id and skipped when a
-committed version for that batch already exists, so a batch that Spark
-replays after a restart neither doubles nor loses rows. The stream's own
-progress lives in its checkpoint folder.
+Each micro-batch files the reports that are new, or earlier than the copy known so far,
+under their weeks, and computes only those weeks anew. A report that moves to another week is
+filed under both, so that the week it leaves is corrected too. A week stops changing
+once the lateness limit has passed. Both writes carry the batch id and are skipped when
+that batch has a committed version, so a batch that Spark replays after a restart neither
+doubles nor loses rows. The stream's own progress lives in its checkpoint folder.
 """
 
 from __future__ import annotations
@@ -27,10 +25,11 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from recurra.functions.dates import stored_date
 from recurra.plans.engagement import week_start
-from recurra.sources import RAW_SCHEMAS
+from recurra.sources import RAW_SCHEMAS, table_path
 from recurra.sources.store import PartitionVersions, SnapshotStore, new_version, shared_root
+from recurra.streaming.deliveries import first_deliveries, read_reports, start_stateful
 
-STAGED_SCHEMA = StructType([
+ACCEPTED_SCHEMA = StructType([
     StructField("event_id", StringType()),
     StructField("customer_id", StringType()),
     StructField("week_start", DateType()),
@@ -38,6 +37,8 @@ STAGED_SCHEMA = StructType([
     StructField("active_users_count", IntegerType()),
     StructField("loaded_at", RAW_SCHEMAS["usage_events"]["loaded_at"].dataType),
 ])
+# ``filed_under`` is a week that some copy of the report names, ``week_start`` that of its earliest copy.
+FILED_SCHEMA = StructType([*ACCEPTED_SCHEMA.fields, StructField("filed_under", DateType())])
 WEEKLY_SCHEMA = StructType([
     StructField("customer_id", StringType()),
     StructField("week_start", DateType()),
@@ -47,22 +48,11 @@ WEEKLY_SCHEMA = StructType([
 ])
 
 
-def stream_source_path(table_path: str) -> str:
-    """A path a file stream can watch for a stored table.
-
-    A table stored as a folder is watched as is; a table stored as a single
-    file is watched through a glob matching exactly that file.
-    """
-    if table_path.endswith(".parquet") and not table_path.endswith("/"):
-        return table_path[:-1] + "[t]"
-    return table_path
-
-
 def accepted_reports(reports: DataFrame, lateness_days: int = 14) -> DataFrame:
     """Reports within the lateness limit, with their Monday ``week_start``."""
     with_week = reports.withColumn("week_start", week_start(F.col("event_date")))
     deadline = F.date_add(F.col("week_start"), 6 + lateness_days)
-    return with_week.where(stored_date("loaded_at") <= deadline).select(*STAGED_SCHEMA.fieldNames())
+    return with_week.where(stored_date("loaded_at") <= deadline).select(*ACCEPTED_SCHEMA.fieldNames())
 
 
 def weekly_from_reports(accepted: DataFrame) -> DataFrame:
@@ -86,10 +76,11 @@ class WeeklyUsageStream:
         self.spark = spark
         self.source = source
         key = hashlib.sha1(source.encode()).hexdigest()[:12]
-        self.state_dir = state_dir or f"{shared_root(spark)}/streams/weekly_usage/{key}"
+        self.state_dir = state_dir or f"{shared_root(spark)}/streams/weekly_logins/{key}"
         self.store = SnapshotStore(spark, self.state_dir)
         self.lateness_days = lateness_days
         self.files_per_batch = files_per_batch
+        self.filed = PartitionVersions(self.store, "filed", "filed_under")
         self.weekly = PartitionVersions(self.store, "weekly", "week_start")
 
     @property
@@ -98,48 +89,34 @@ class WeeklyUsageStream:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}-"
-        accepted = accepted_reports(batch, self.lateness_days)
-        if not self.store.committed("staged", tag):
-            self.store.write("staged", accepted, version=tag + new_version())
-        weeks = [r["week_start"].isoformat()
-                 for r in accepted.select("week_start").distinct().collect()]
+        filed = batch.withColumn("filed_under", F.explode("days")).select(*FILED_SCHEMA.fieldNames())
+        if not self.store.committed("filed", tag):
+            self.filed.append(filed, version=tag + new_version())
+        weeks = [r[0] for r in filed.select("filed_under").distinct().collect()]
         if not weeks or self.store.committed("weekly", tag):
             return
-        staged = self.store.read_all("staged", STAGED_SCHEMA).where(
-            F.col("week_start").isin([F.lit(w).cast("date") for w in weeks]))
-        self.weekly.write(weekly_from_reports(staged), version=tag + new_version())
+        # A week holds the earliest copy of every report it ever had, also where that copy names another week.
+        touched = self.filed.read_partitions([w.isoformat() for w in weeks], FILED_SCHEMA)
+        rows = weekly_from_reports(touched).where(F.col("week_start").isin(weeks))
+        # A row without a customer stands for each week, so that one left without reports is replaced too.
+        marks = self.spark.createDataFrame([(w,) for w in weeks], "week_start date")
+        self.weekly.write(rows.unionByName(marks, allowMissingColumns=True), version=tag + new_version())
 
     def start(self, available_now: bool = True):
-        reader = self.spark.readStream.schema(RAW_SCHEMAS["usage_events"])
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        stream = reader.parquet(stream_source_path(self.source))
-        writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        accepted = accepted_reports(read_reports(self.spark, self.source, self.files_per_batch), self.lateness_days)
+        return start_stateful(first_deliveries(accepted, "week_start"), self._process, self.checkpoint, available_now)
 
     def run_to_end(self) -> None:
         """Process everything currently in the source, then stop."""
-        query = self.start(available_now=True)
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise query.exception()
+        self.start().awaitTermination()
 
-    def published(self) -> DataFrame:
-        """The weekly table as published by the batches so far."""
-        return self.weekly.read(WEEKLY_SCHEMA)
-
-    def result(self) -> DataFrame:
-        """Weekly rows over every accepted report, deduplicated across all weeks."""
-        if not self.store.versions("staged"):
-            return self.spark.createDataFrame([], WEEKLY_SCHEMA)
-        return weekly_from_reports(self.store.read_all("staged", STAGED_SCHEMA))
+    def table(self) -> DataFrame:
+        """The weekly rows as the batches so far left them."""
+        return self.weekly.read(WEEKLY_SCHEMA).where("events IS NOT NULL")
 
 
 def streaming_weekly_usage_job(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the stored usage table to its end and return the weekly rows."""
-    from recurra.sources import table_path
-
     job = WeeklyUsageStream(spark, table_path(base_dir, "usage_events"), state_dir)
     job.run_to_end()
-    return job.result()
+    return job.table()

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from recurra.plans.quality import clean_usage_events
-from recurra.sources import Tables, table_path
-from recurra.streaming.ingest import UsageIngest, earliest_per_event
+from recurra.sources import RAW_SCHEMAS, Tables, table_path
+from recurra.streaming.ingest import USAGE_COLUMNS, UsageIngest
 from recurra.streaming.weekly_usage import WeeklyUsageStream, accepted_reports, weekly_from_reports
 from tests.helpers import spark_rows
 
@@ -25,6 +28,14 @@ def _split(sf0001, folder, chunks=6):
     return paths
 
 
+def _forget_last_batch(job):
+    """Make the stream repeat its last batch, as after a stop between the batch's writes and its commit."""
+    commits = [p for p in Path(job.checkpoint, "commits").iterdir() if p.name.isdigit()]
+    last = max(commits, key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def _batch_weekly(spark, sf0001):
     return weekly_from_reports(accepted_reports(Tables(spark, sf0001).raw("usage_events")))
 
@@ -42,24 +53,18 @@ def test_weekly_usage_stream_resumes_without_loss_or_doubling(spark, sf0001, tmp
         pq.write_table(part, path)
     again = WeeklyUsageStream(spark, str(landing), state, files_per_batch=1)
     again.run_to_end()
-    want = spark_rows(_batch_weekly(spark, sf0001))
-    assert spark_rows(again.result()) == want
-    assert spark_rows(again.published()) == want
+    assert spark_rows(again.table()) == spark_rows(_batch_weekly(spark, sf0001))
 
 
 def test_replayed_batch_is_applied_once(spark, sf0001, tmp_path):
-    usage = Tables(spark, sf0001).raw("usage_events")
-    job = WeeklyUsageStream(spark, str(tmp_path / "src"), str(tmp_path / "state"))
-    job._process(usage, 0)
-    job._process(usage, 0)
-    assert spark_rows(job.result()) == spark_rows(_batch_weekly(spark, sf0001))
+    job = WeeklyUsageStream(spark, table_path(sf0001, "usage_events"), str(tmp_path / "state"))
+    job.run_to_end()
+    _forget_last_batch(job)
+    job.run_to_end()
+    assert spark_rows(job.table()) == spark_rows(_batch_weekly(spark, sf0001))
 
 
 def test_weekly_usage_ignores_too_late_reports(spark):
-    import datetime as dt
-
-    from recurra.sources import RAW_SCHEMAS
-
     rows = [
         # Made-up reports: week of Monday 2025-01-06, its Sunday is 2025-01-12.
         ("E1", "C1", dt.date(2025, 1, 7), "Reporting", 2, 10, dt.datetime(2025, 1, 26, 23, 0)),
@@ -85,7 +90,9 @@ def test_usage_ingest_matches_batch_cleaning_with_restart(spark, sf0001, tmp_pat
         pq.write_table(part, path)
     job = UsageIngest(spark, str(landing), t.raw("customers"), state, files_per_batch=3)
     job.run_to_end()
-    want = earliest_per_event(clean_usage_events(t.raw("usage_events"), t.raw("customers")))
+    others = [c for c in USAGE_COLUMNS if c != "event_id"]
+    want = clean_usage_events(t.raw("usage_events"), t.raw("customers")).groupBy("event_id").agg(
+        F.min_by(F.struct(*others), "loaded_at").alias("r")).select("event_id", "r.*").select(USAGE_COLUMNS)
     got = job.table()
     assert got.count() == got.select("event_id").distinct().count()
     assert spark_rows(got) == spark_rows(want)
@@ -96,20 +103,25 @@ def test_usage_ingest_matches_batch_cleaning_with_restart(spark, sf0001, tmp_pat
     assert got.where((F.col("login_count") < 0) | F.col("feature_used").isNull()).count() == 0
 
 
-@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
 def test_a_report_redelivered_with_another_date_is_stored_once(spark, sf0001, tmp_path, order):
-    import datetime as dt
-
     customers = Tables(spark, sf0001).raw("customers")
     account = customers.first()["customer_id"]
-    # Made-up report that arrives twice and names another day the second time.
-    copies = [("E1", account, dt.date(2025, 1, 6 + k), None, 1, 1, dt.datetime(2025, 1, 8 + k)) for k in (0, 1)]
+    # Made-up report that arrives three times and names a day of another week each time.
+    copies = [("E1", account, dt.date(2025, 1, 6 + 7 * k), None, 1, 1, dt.datetime(2025, 1, 8 + k)) for k in range(3)]
     schema = Tables(spark, sf0001).raw("usage_events").schema
-    job = UsageIngest(spark, str(tmp_path / "none"), customers, str(tmp_path / "state"))
-    for batch, k in enumerate(order):
-        for _ in range(2):  # each batch is replayed
-            job._process(spark.createDataFrame([copies[k]], schema), batch)
-    assert [r["event_date"] for r in job.table().collect()] == [dt.date(2025, 1, 6)]
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ingest = UsageIngest(spark, str(landing), customers, str(tmp_path / "ingest"))
+    weekly = WeeklyUsageStream(spark, str(landing), str(tmp_path / "weekly"))
+    for k in order:
+        spark.createDataFrame([copies[k]], schema).coalesce(1).write.mode("append").parquet(str(landing))
+        for job in (ingest, weekly):
+            job.run_to_end()
+            _forget_last_batch(job)
+            job.run_to_end()
+    assert [r["event_date"] for r in ingest.table().collect()] == [dt.date(2025, 1, 6)]
+    assert [(r["week_start"], r["events"]) for r in weekly.table().collect()] == [(dt.date(2025, 1, 6), 1)]
 
 
 def test_lateness_does_not_depend_on_the_time_zone(spark, sf0001):
