@@ -10,6 +10,7 @@ from recurra.plans import (
     backtest,
     billing,
     churn,
+    drivers,
     engagement,
     faults,
     kpis,
@@ -42,6 +43,7 @@ REPORTS = {
     "customer_survival": lifetimes.customer_survival_job,
     "recurring_revenue_forecast": lifetimes.recurring_revenue_forecast_job,
     "customer_lifetime_value": lifetimes.customer_lifetime_value_job,
+    "retention_decline_drivers": drivers.retention_decline_drivers_job,
     "riskiest_segments": segments.riskiest_segments_job,
     "csm_assignment_plan": segments.csm_assignment_plan_job,
     "churn_warning_backtest": backtest.churn_warning_backtest_job,
