@@ -23,6 +23,19 @@ def test_large_key_is_joined_in_several_tasks(spark):
             spark.conf.set(name, value)
 
 
+def broadcasts(frame):
+    return "BroadcastExchange" in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_copies_of_many_keys_do_not_pass_through_the_driver(spark):
+    facts = spark.range(50).select((F.col("id") % 7).alias("k"), "id")
+    keys = facts.select("k").where("k > 2").distinct()
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = join_spread(facts, keys, "k", ["id"], how=how)
+        assert not broadcasts(got)
+        assert sorted(got.collect()) == sorted(facts.join(keys, "k", how).collect())
+
+
 def test_repeated_and_undated_usage_rows_are_all_labelled(spark):
     usage = spark.createDataFrame(
         [("e1", "a", "2025-03-01"), ("e1", "a", "2025-03-01"), (None, "a", None), ("e2", "b", "2025-03-01"),
