@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from recurra.operators.cleaning import HAS_PARENT, flag_parent
 from recurra.operators.skew import join_spread
 from recurra.plans.retention import label_pre_cancellation
 
@@ -36,6 +37,15 @@ def test_copies_of_many_keys_do_not_pass_through_the_driver(spark):
         assert sorted(got.collect()) == sorted(facts.join(keys, "k", how).collect())
 
 
+def test_parent_keys_do_not_pass_through_the_driver(spark):
+    children = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "a")], "id int, k string")
+    got = flag_parent(children, spark.createDataFrame([("a",), ("c",), (None,)], "k string"), "k")
+    assert not broadcasts(got)
+    # Only rows with a parent: now Spark may take either side for the small one.
+    assert not broadcasts(got.where(HAS_PARENT))
+    assert sorted((r["id"], r[HAS_PARENT]) for r in got.collect()) == [(1, True), (2, False), (3, False), (4, True)]
+
+
 def test_repeated_and_undated_usage_rows_are_all_labelled(spark):
     usage = spark.createDataFrame(
         [("e1", "a", "2025-03-01"), ("e1", "a", "2025-03-01"), (None, "a", None), ("e2", "b", "2025-03-01"),
