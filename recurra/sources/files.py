@@ -102,9 +102,11 @@ def to_typed(raw: DataFrame, name: str, keep_text: Iterable[str] = ("amount_due"
 
 
 def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parquet",
-                 mode: str = "errorifexists") -> dict[str, str]:
+                 mode: str = "errorifexists", compression: str | None = None) -> dict[str, str]:
     """Write each table to ``<out_dir>/<name>.<fmt>``; CSV gets a header row.
 
+    CSV is plain text unless ``compression`` names a codec such as ``gzip``; :func:`read_raw` reads both.
+
     By default the folders must not exist yet; mode ``overwrite`` lets Spark
     replace the tables of an earlier run.
     """
@@ -113,6 +115,8 @@ def write_tables(tables: Mapping[str, DataFrame], out_dir: str, fmt: str = "parq
         data = df.drop(*[c for c in df.columns if c in (INPUT_FILE, INPUT_ROW)])
         path = f"{out_dir.rstrip('/')}/{name}.{fmt}"
         writer = data.write.mode(mode)
+        if compression:
+            writer = writer.option("compression", compression)
         if fmt == "csv":
             writer.options(**CSV_OPTIONS).csv(path)
         else:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,19 @@ def test_fields_with_line_breaks_quotes_and_empty_text(spark, tmp_path):
     assert {r.customer_id: r.company_name for r in back} == {f"C{k}": v for k, v in enumerate(names)}
 
 
+def test_compressed_exports_are_smaller_and_read_alike(spark, tmp_path):
+    # Made-up names, some over two lines.
+    customers = frame(spark, "customers", [{"customer_id": f"C{k}", "company_name": f"two\nlines {k % 7}"}
+                                           for k in range(500)]).coalesce(1)
+    plain = write_tables({"customers": customers}, str(tmp_path / "plain"), "csv")["customers"]
+    packed = write_tables({"customers": customers}, str(tmp_path / "packed"), "csv", compression="gzip")["customers"]
+    rows = [[tuple(r)[:-2] for r in read_raw(spark, path, "customers", ()).orderBy(*INPUT_ORDER).collect()]
+            for path in (plain, packed)]
+    assert rows[0] == rows[1] and len(rows[0]) == 500
+    size = [sum(f.stat().st_size for f in Path(path).glob("part-*")) for path in (plain, packed)]
+    assert size[1] < size[0] / 3
+
+
 def test_clean_exports_equals_cleaning_the_tables(spark, data_root, tmp_path):
     raw = quality.raw_tables(spark, f"{data_root}/odd")
     want = quality.clean_all_tables(spark, raw, str(tmp_path / "direct")).collect()
